@@ -24,7 +24,8 @@ def ts_lit(value) -> Column:
 def floor_time(ts: Column, seconds: int | Column) -> Column:
     """Start of the epoch-aligned bucket of ``seconds`` holding ``ts``."""
     us = F.unix_micros(ts)
-    width = (seconds * F.lit(1_000_000)) if isinstance(seconds, Column) else F.lit(int(seconds) * 1_000_000)
+    width = (seconds.cast("long") * F.lit(1_000_000)) if isinstance(seconds, Column) \
+        else F.lit(int(seconds) * 1_000_000)
     return F.timestamp_micros(us - F.pmod(us, width))
 
 
