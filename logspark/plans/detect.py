@@ -17,8 +17,13 @@ from ..operators.timebuckets import dense_buckets, floor_time, in_window, ts_lit
 from ..sources.events import is_error, is_rejected, level_norm, log_events
 from ..sources.tables import read_table
 
-HOUR = F.date_trunc("hour", F.col("timestamp"))
-MINUTE = F.date_trunc("minute", F.col("timestamp"))
+
+def hour() -> Column:
+    return F.date_trunc("hour", F.col("timestamp"))
+
+
+def minute() -> Column:
+    return F.date_trunc("minute", F.col("timestamp"))
 
 
 # ---- standing alert rules -------------------------------------------------------------------
@@ -112,7 +117,7 @@ def incident_truth_check(spark: SparkSession, root: str, kind: str = "ratio_drif
     ev = log_events(spark, root).select("timestamp", "app", "status")
     j = ev.join(F.broadcast(inc), (F.col("app") == F.col("i_app")) & (F.col("timestamp") >= F.col("onset"))
                 & (F.col("timestamp") < F.col("ends")))
-    counts = j.groupBy(HOUR.alias("hour")).agg(F.count("*").alias("total"), F.count_if(is_rejected()).alias("rejected"))
+    counts = j.groupBy(hour().alias("hour")).agg(F.count("*").alias("total"), F.count_if(is_rejected()).alias("rejected"))
     d = hours.join(counts, "hour", "left")
     h = ((F.unix_micros("hour") - F.unix_micros("onset")) / F.lit(3_600_000_000)).cast("long")
     total = F.coalesce(F.col("total"), F.lit(0)).cast("long")
@@ -146,7 +151,7 @@ def error_burst_baseline(spark: SparkSession, root: str, factor: float = 50.0, m
                          lookback_minutes: int = 60) -> DataFrame:
     """Minutes whose errors reach ``factor`` times the mean of the previous hour (dense minutes)."""
     ev = log_events(spark, root).select("app", "timestamp", "level")
-    per = ev.groupBy("app", MINUTE.alias("minute")).agg(F.count_if(is_error()).alias("errors"))
+    per = ev.groupBy("app", minute().alias("minute")).agg(F.count_if(is_error()).alias("errors"))
     span = per.groupBy("app").agg(F.min("minute").alias("s"), F.max("minute").alias("e"))
     dense = dense_buckets(span, "s", "e", 60, "minute").join(per, ["app", "minute"], "left") \
         .withColumn("errors", F.coalesce(F.col("errors"), F.lit(0)).cast("long"))
@@ -160,7 +165,7 @@ def detect_pod_outlier(spark: SparkSession, root: str, min_rows: int = 20, min_s
                        factor: float = 2.0) -> DataFrame:
     """Pod-hours whose error share stands far above the median share of the app's other pods."""
     ev = log_events(spark, root).select("app", "pod", "timestamp", "level")
-    per = ev.groupBy("app", "pod", HOUR.alias("hour")).agg(
+    per = ev.groupBy("app", "pod", hour().alias("hour")).agg(
         F.count("*").alias("rows"), F.count_if(is_error()).alias("errors")) \
         .withColumn("share", F.col("errors") / F.col("rows"))
     peers = per.groupBy("app", "hour").agg(F.collect_list(F.struct("pod", "share")).alias("_p"))
@@ -194,7 +199,7 @@ def detect_latency_shift(spark: SparkSession, root: str, min_n: int = 20) -> Dat
     as frequencies. Work scales with distinct durations per hour, not with rows.
     """
     ev = log_events(spark, root).select("app", "timestamp", "duration_ms").filter(F.col("duration_ms").isNotNull())
-    hist = ev.groupBy("app", HOUR.alias("hour"), F.col("duration_ms").alias("v")).agg(F.count("*").alias("c"))
+    hist = ev.groupBy("app", hour().alias("hour"), F.col("duration_ms").alias("v")).agg(F.count("*").alias("c"))
     cur = hist.groupBy("app", "hour").agg(
         F.sum("c").alias("n"),
         F.percentile("v", F.array(F.lit(0.5), F.lit(0.95)), F.col("c")).alias("p"))
@@ -284,7 +289,7 @@ def detect_cascade(spark: SparkSession, root: str, factor: float = 50.0, min_err
     ev = log_events(spark, root).select("app", "timestamp", "trace_id", "level").filter(is_error())
     b = bursts.select(F.col("app").alias("root_app"), "minute")
     root_err = ev.join(F.broadcast(b), (F.col("app") == F.col("root_app"))
-                       & (MINUTE == F.col("minute"))).select("root_app", "minute", F.col("trace_id").alias("rt"),
+                       & (minute() == F.col("minute"))).select("root_app", "minute", F.col("trace_id").alias("rt"),
                                                              F.col("timestamp").alias("rts"))
     down = ev.select(F.col("app").alias("down_app"), F.col("timestamp").alias("dts"), F.col("trace_id").alias("dt"))
     j = root_err.filter(F.col("rt").isNotNull() & (F.col("rt") != "")).join(
@@ -339,12 +344,12 @@ def investigate_incident(spark: SparkSession, root: str, t0=None, t1=None, k_pod
     ev = log_events(spark, root).select("timestamp", "app", "pod", "level", "span_id", "trace_id", "body") \
         .filter(in_window(F.col("timestamp"), t0, t1))
     err = ev.filter(is_error())
-    minute = err.groupBy(MINUTE.alias("minute"), "app").agg(F.count("*").alias("n")) \
+    worst = err.groupBy(minute().alias("minute"), "app").agg(F.count("*").alias("n")) \
         .orderBy(F.col("n").desc(), "minute", "app").limit(1)
-    step1 = minute.select(F.lit(1).alias("step"), F.lit("anomalous minute").alias("what"),
+    step1 = worst.select(F.lit(1).alias("step"), F.lit("anomalous minute").alias("what"),
                           F.concat_ws(" ", F.col("minute").cast("string"), "app", F.col("n").cast("string")).alias("detail"))
-    pick = minute.select("minute", F.col("app").alias("m_app"))
-    e_min = err.join(F.broadcast(pick), (MINUTE == F.col("minute")) & (F.col("app") == F.col("m_app")), "left_semi")
+    pick = worst.select("minute", F.col("app").alias("m_app"))
+    e_min = err.join(F.broadcast(pick), (minute() == F.col("minute")) & (F.col("app") == F.col("m_app")), "left_semi")
     pods = e_min.groupBy("pod").agg(F.count("*").alias("n")).orderBy(F.col("n").desc(), "pod").limit(k_pods)
     step2 = pods.select(F.lit(2).alias("step"), F.lit("pod").alias("what"),
                         F.concat_ws(" ", "pod", F.col("n").cast("string")).alias("detail"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import shapes as S
@@ -19,14 +19,19 @@ from ..operators.ranking import top_k, top_n_total
 from ..operators.timebuckets import dense_buckets, floor_time, in_window, ts_lit
 from ..sources.events import is_error, is_rejected, level_norm, log_events
 
-MINUTE = F.date_trunc("minute", F.col("timestamp"))
-HOUR = F.date_trunc("hour", F.col("timestamp"))
+
+def minute() -> Column:
+    return F.date_trunc("minute", F.col("timestamp"))
+
+
+def hour() -> Column:
+    return F.date_trunc("hour", F.col("timestamp"))
 
 
 def errors_per_minute_by_app(spark: SparkSession, root: str, t0=None, t1=None) -> DataFrame:
     df = (log_events(spark, root).select("timestamp", "app", "level")
           .filter(in_window(F.col("timestamp"), t0, t1) & is_error()))
-    return (df.groupBy(MINUTE.alias("minute"), "app").agg(F.count("*").alias("errors"))
+    return (df.groupBy(minute().alias("minute"), "app").agg(F.count("*").alias("errors"))
             .orderBy("minute", "app"))
 
 
@@ -35,7 +40,7 @@ def apps_over_threshold(spark: SparkSession, root: str, threshold: int = 100,
     """Minute/app pairs with strictly more than ``threshold`` errors."""
     df = (log_events(spark, root).select("timestamp", "app", "level")
           .filter(in_window(F.col("timestamp"), t0, t1) & is_error()))
-    return (df.groupBy(MINUTE.alias("minute"), "app").agg(F.count("*").alias("errors"))
+    return (df.groupBy(minute().alias("minute"), "app").agg(F.count("*").alias("errors"))
             .filter(F.col("errors") > threshold))
 
 
@@ -51,7 +56,7 @@ def rejected_ratio_by_hour(spark: SparkSession, root: str, app: str = "checkout-
     """Every hour of [t0, t1) is present; hours without rows have total 0 and a null ratio."""
     counts = (log_events(spark, root).select("timestamp", "app", "status")
               .filter((F.col("app") == app) & in_window(F.col("timestamp"), t0, t1))
-              .groupBy(HOUR.alias("hour"))
+              .groupBy(hour().alias("hour"))
               .agg(F.count("*").alias("total"), F.count_if(is_rejected()).alias("rejected")))
     span = spark.range(1).select(ts_lit(t0).alias("s"),
                                  (ts_lit(t1) - F.expr("INTERVAL 1 HOUR")).alias("e"))
@@ -221,7 +226,7 @@ def latency_buckets(spark: SparkSession, root: str) -> DataFrame:
 def _hourly_app(spark: SparkSession, root: str, app: str) -> DataFrame:
     return (log_events(spark, root).select("timestamp", "app", "status")
             .filter(F.col("app") == app)
-            .groupBy(HOUR.alias("hour"))
+            .groupBy(hour().alias("hour"))
             .agg(F.count("*").alias("total"), F.count_if(is_rejected()).alias("rejected")))
 
 

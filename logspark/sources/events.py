@@ -29,7 +29,8 @@ def is_rejected(status: Column | None = None) -> Column:
                       F.lit(False))
 
 
-EMPTY_MAP = F.create_map().cast("map<string,string>")
+def empty_map() -> Column:
+    return F.create_map().cast("map<string,string>")
 
 
 def flatten_events(df: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def flatten_events(df: DataFrame) -> DataFrame:
         s(F.col("http.path")).alias("http_path"),
         i(F.col("http.status")).alias("http_status"),
         i(F.col("duration_ms")).alias("duration_ms"),
-        F.coalesce(F.col("attributes"), EMPTY_MAP).alias("attributes"),
+        F.coalesce(F.col("attributes"), empty_map()).alias("attributes"),
         s(F.col("status")).alias("status"),
         s(F.col("body")).alias("body"),
     )
