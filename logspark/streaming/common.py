@@ -70,6 +70,54 @@ def start_available_now(writer, checkpoint: str, name: str | None = None) -> Str
     return w.start()
 
 
+def run_until_drained(writer, checkpoint: str, idle_ms: int, interval: str = "1 second",
+                      quiet_batches: int = 2, limit_s: float = 600.0) -> RunReport:
+    """Run a stream whose state closes on processing-time timers until its input is drained.
+
+    An ``availableNow`` trigger never ends such a stream (every batch may fire a timer), so the
+    query runs on a fixed interval: once all available input is committed, it keeps running until
+    ``quiet_batches`` further batches, started after the idle period, have fired the last timers,
+    and then stops. Output already committed is kept; state stays in the checkpoint for a restart.
+    """
+    import calendar
+    import time
+
+    q = writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
+    try:
+        # processAllAvailable() would never return: a processing-time timer makes every trigger
+        # run another (empty) batch. The input is drained once a finished batch read no rows.
+        deadline = time.time() + limit_s
+        while time.time() < deadline and q.exception() is None:
+            p = q.lastProgress
+            if p is not None and int(p.get("numInputRows", 0) or 0) == 0 and not q.status["isDataAvailable"]:
+                break
+            time.sleep(0.2)
+        drained_at = time.time()
+        last = q.lastProgress["batchId"] if q.lastProgress else -1
+        seen = 0
+        while seen < quiet_batches and time.time() - drained_at < limit_s:
+            time.sleep(0.2)
+            if q.exception() is not None:
+                break
+            p = q.lastProgress
+            if p is None or p["batchId"] == last:
+                continue
+            last = p["batchId"]
+            started = calendar.timegm(time.strptime(p["timestamp"][:19], "%Y-%m-%dT%H:%M:%S"))
+            if started * 1000 >= drained_at * 1000 + idle_ms:
+                seen += 1
+    finally:
+        q.stop()
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
+    rep = RunReport()
+    for p in q.recentProgress:
+        rep.batches += 1
+        rep.input_rows += int(p.get("numInputRows", 0) or 0)
+        rep.progress.append(p)
+    return rep
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch to its own folder; a retried batch overwrites only that folder."""
     df.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={int(batch_id)}")

@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from ..sources.gateway import ISO_TS
-from .common import DEFAULT_DELAY, RunReport, await_run, counted, file_stream, start_available_now
+from .common import DEFAULT_DELAY, RunReport, await_run, counted, file_stream, run_until_drained, start_available_now
 
 SILENCE_OUT = "app string, last_seen timestamp, resumed timestamp"
 SILENCE_STATE = "last_us long, buckets array<long>, lows array<long>, highs array<long>"
@@ -132,6 +132,14 @@ def joined_records(fragments: DataFrame) -> DataFrame:
 
 
 def run_stateful(spark: SparkSession, frame: DataFrame, sink: str, checkpoint: str) -> RunReport:
+    """Run an event-time stateful stream to the end of its available input."""
     q = start_available_now(frame.writeStream.outputMode("append").format("parquet").option("path", sink),
                             checkpoint)
     return await_run(q)
+
+
+def run_multiline(spark: SparkSession, frame: DataFrame, sink: str, checkpoint: str,
+                  idle_ms: int = 500) -> RunReport:
+    """Run the record-joining stream until its input is drained and idle records are flushed."""
+    writer = frame.writeStream.outputMode("append").format("parquet").option("path", sink)
+    return run_until_drained(writer, checkpoint, idle_ms)
