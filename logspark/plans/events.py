@@ -394,9 +394,9 @@ def dataset_digest(spark: SparkSession, root: str) -> DataFrame:
               .groupBy("day").agg(F.count("*").alias("rows"),
                                   F.countDistinct("_row").alias("distinct_rows"),
                                   F.sum(F.col("_h").cast("decimal(38,0)")).alias("_s"))
-    two64 = F.lit(18446744073709551616).cast("decimal(38,0)")
+    two64 = F.lit("18446744073709551616").cast("decimal(38,0)")
     m = F.pmod(F.col("_s"), two64)
-    signed = F.when(m >= F.lit(9223372036854775808).cast("decimal(38,0)"), m - two64).otherwise(m)
+    signed = F.when(m >= F.lit("9223372036854775808").cast("decimal(38,0)"), m - two64).otherwise(m)
     return daily.select("day", "rows", "distinct_rows", signed.cast("long").alias("digest"))
 
 
