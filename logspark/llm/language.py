@@ -74,7 +74,7 @@ class LanguageModel:
             return UNDETERMINED, 0.0
         if self.used > len(self.scores) + WORDS_CACHED:
             self.forget()
-        for word in set(words) - self.rows.keys():
+        for word in {w for w in words if w not in self.rows}:
             self._learn(word)
         total = self.table[np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))].sum(0, dtype=float)
         best = int(total.argmax())

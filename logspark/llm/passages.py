@@ -39,7 +39,7 @@ class WindowHasher:
         known = self.words
         if len(known) > WORDS_CACHED:
             known.clear()
-        for word in set(words) - known.keys():
+        for word in {w for w in words if w not in known}:
             known[word] = xxhash.xxh64_intdigest(word)
         return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 

@@ -60,9 +60,9 @@ class TokenEncoder:
                 simple.append((word, match[1].lower().encode(), b""))
             else:
                 other.append(word)
-        letters = {s[1] for s in simple} - self.words.keys()
+        letters = {s[1] for s in simple if s[1] not in self.words}
         self._learn_letters([w.decode() for w in letters])
-        marks = list({s[2] for s in simple if s[2]} - self.words.keys())
+        marks = list({s[2] for s in simple if s[2] and s[2] not in self.words})
         other += marks
         self.words.update(zip(other, self._ids([w.decode("utf-8", "surrogatepass") for w in other])))
         self.words[b""] = b""
@@ -81,7 +81,7 @@ class TokenEncoder:
             except KeyError:
                 if len(self.words) > WORDS_CACHED:
                     self.words = {}
-                self._learn(set(words) - self.words.keys())
+                self._learn({w for w in words if w not in self.words})
                 out.append(b"".join(map(self.words.__getitem__, words)))
         return out
 
