@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logspark.llm import decontaminate, language, lines, packing, simhash
+from logspark.llm.columns import free_name
 from logspark.llm.jobs import tokenizer_file
 from logspark.session import run_path
 from logspark.sources.tables import read_table
@@ -19,8 +20,9 @@ from logspark.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose language can be told: those without any letter go."""
     model = language.train(docs)
-    marked = language.predict_language(docs, model, language_col="_language", score_col="_score")
-    return marked.filter(F.col("_language") != language.UNDETERMINED).select(docs.columns)
+    found, score = free_name(docs, "found_language"), free_name(docs, "found_score")
+    marked = language.predict_language(docs, model, language_col=found, score_col=score)
+    return marked.filter(F.col(found) != language.UNDETERMINED).select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -29,15 +31,20 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=3)
-    return docs.join(groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of near duplicates, that with the smallest id if there are ids. Documents
+    count as the same only if both id and text agree."""
+    name = free_name(docs, "document")
+    named = docs.withColumn(name, F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text")))
+    groups = simhash.near_duplicate_groups(named, id_col=name, shingle_words=3, max_bits=3)
+    first = groups.filter(F.col(name) == F.col("component_id")).select(name)
+    return named.join(first, name, "left_semi").dropDuplicates([name]).select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in which benchmark passages make up less than one word in twenty."""
-    found = decontaminate.find_benchmark_passages(docs, read_table(spark, root, "benchmark"), found_col="_found")
-    return found.filter(~decontaminate.is_contaminated("_found")).select(docs.columns)
+    found = free_name(docs, "found")
+    searched = decontaminate.find_benchmark_passages(docs, read_table(spark, root, "benchmark"), found_col=found)
+    return searched.filter(~decontaminate.is_contaminated(found)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

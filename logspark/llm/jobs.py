@@ -2,17 +2,20 @@
 a digest of its result, small enough to compare two runs or two versions row by row.
 
 Every job takes (spark, root) and reads ``{root}/{table}.parquet``. Token jobs use the tokenizer file
-``word_bpe_49k.json`` in the folder that the environment variable TOKENIZER_DIR names.
+``word_bpe_49k.json`` in the folder that the environment variable TOKENIZER_DIR names. Pseudonyms use the
+key in PSEUDONYM_KEY, so that they agree from run to run; without it each run has a key of its own.
 """
 
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspark.llm import decontaminate, inner_product, language, lines, packing, passages, simhash, token_files, warc
+from logspark.llm import decontaminate, inner_product, language, lines, packing, passages, pseudonyms, simhash
+from logspark.llm import token_files, warc
 from logspark.session import run_path
 from logspark.sources.tables import read_table
 
@@ -89,6 +92,13 @@ def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
         F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with pseudonyms for personal numbers, dates and addresses, and the list of them."""
+    key = os.environ.get("PSEUDONYM_KEY", "").encode() or secrets.token_bytes(32)
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return pseudonyms.replace_personal_data(docs, key).withColumn("n_found", F.size("found").cast("bigint"))
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document; one document in five is held out from training."""
     docs = read_table(spark, root, "documents").withColumn(

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logspark.llm.columns import free_name
+
 LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 WORDS_COUNTED_AT_ONCE = 400_000
@@ -147,5 +149,6 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
             found = [shared.value.predict(t.as_py()) for t in texts]
             yield pa.array([{"language": a, "score": b} for a, b in found], kind)
 
-    return (docs.withColumn("_found", predict(text_col))
-            .withColumns({language_col: F.col("_found.language"), score_col: F.col("_found.score")}).drop("_found"))
+    found = free_name(docs, "found")
+    return (docs.withColumn(found, predict(text_col))
+            .withColumns({language_col: F.col(f"{found}.language"), score_col: F.col(f"{found}.score")}).drop(found))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logspark.llm.columns import free_name
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -30,21 +32,24 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     their lines and count for no line.
     """
     id_, text, key = F.col(id_col), F.col(text_col), line_key(F.col("line"))
+    doc, version, key_name, line_list, gone_name = (
+        free_name(docs, name) for name in ("doc", "version", "text_hash", "lines", "gone"))
     lines = (docs.filter(id_.isNotNull() & (F.length(text) >= min_chars))
-             .select(id_.alias("_doc"), F.xxhash64(text).alias("_version"),
+             .select(id_.alias("doc"), F.xxhash64(text).alias("version"),
                      F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"))
              .filter(F.length(key) >= min_chars)
-             .select("_doc", "_version", "pos", F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2")))
-    shared = (lines.select("h1", "h2", "_doc").distinct()
-              .groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.max("_doc").alias("keeper"))
+             .select("doc", "version", "pos", F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2")))
+    shared = (lines.select("h1", "h2", "doc").distinct()
+              .groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.max("doc").alias("keeper"))
               .filter(F.col("n_docs") >= min_docs))
-    dropped = (lines.join(shared, ["h1", "h2"]).filter(F.col("_doc") < F.col("keeper"))
-               .groupBy("_doc", "_version").agg(F.collect_set("pos").alias("_gone")))
-
-    split = docs.select("*", F.xxhash64(text).alias("_key"),
-                        F.split(F.coalesce(text, F.lit("")), "\n", -1).alias("_lines")).drop(text_col)
-    joined = split.join(dropped, (id_ == F.col("_doc")) & (F.col("_key") == F.col("_version")), "left")
-    lines_in, gone = F.col("_lines"), F.col("_gone")
+    dropped = (lines.join(shared, ["h1", "h2"]).filter(F.col("doc") < F.col("keeper"))
+               .groupBy(F.col("doc").alias(doc), F.col("version").alias(version))
+               .agg(F.collect_set("pos").alias(gone_name)))
+
+    split = docs.select("*", F.xxhash64(text).alias(key_name),
+                        F.split(F.coalesce(text, F.lit("")), "\n", -1).alias(line_list)).drop(text_col)
+    joined = split.join(dropped, (id_ == F.col(doc)) & (F.col(key_name) == F.col(version)), "left")
+    lines_in, gone = F.col(line_list), F.col(gone_name)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines_in) - 1), gone)
     new_text = F.array_join(F.when(gone.isNull(), lines_in).otherwise(
         F.transform(kept, lambda pos: F.get(lines_in, pos))), "\n")

@@ -16,6 +16,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logspark.llm.columns import free_name
+
 SHORTEST = 7
 WORDS_CACHED = 1_000_000
 REMOVED = "struct<n_words: bigint, n_removed: bigint, kept: string>"
@@ -153,10 +155,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         repeated = tried.join(shared, "hash").groupBy("doc").agg(F.collect_list("hash").alias("repeated"))
         tried = _windows(texts.join(repeated, "doc"), lengths, level)
     first = tried.groupBy("hash").agg(F.min("doc").alias("first"), F.count("*").alias("docs")).filter(F.col("docs") > 1)
+    doc, repeated, found = (free_name(docs, name) for name in ("doc", "repeated", "found"))
     later = (tried.join(first, "hash").filter(F.col("doc") > F.col("first"))
-             .groupBy("doc").agg(F.collect_list("hash").alias("_repeated")))
-    out = docs.drop("n_words", "n_removed").join(later, F.col(id_col) == F.col("doc"), "left").withColumn(
-        "_found", _remove(F.col(text_col), F.col("_repeated"), window_words))
-    return out.select(*[F.col("_found.kept").alias(c) if c == text_col else F.col(c)
+             .groupBy(F.col("doc").alias(doc)).agg(F.collect_list("hash").alias(repeated)))
+    out = docs.join(later, F.col(id_col) == F.col(doc), "left").withColumn(
+        found, _remove(F.col(text_col), F.col(repeated), window_words))
+    return out.select(*[F.col(f"{found}.kept").alias(c) if c == text_col else F.col(c)
                         for c in docs.columns if c not in ("n_words", "n_removed")],
-                      "_found.n_words", "_found.n_removed")
+                      f"{found}.n_words", f"{found}.n_removed")
