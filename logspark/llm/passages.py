@@ -12,8 +12,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logspark.llm.columns import free_name
@@ -93,23 +94,58 @@ def windows_to_try(words: np.ndarray, lengths: list[int], level: int, repeated:
     return np.unique(windows[able])
 
 
+def known_in_batch(hashes: np.ndarray, docs: np.ndarray, last: bool) -> tuple[np.ndarray, np.ndarray]:
+    """What a batch of documents passes on of its windows: rows to send, and for each 0 or its document.
+
+    ``docs`` numbers the documents from 1 in the order of their ids. Each hash is sent once with 0, to be
+    compared with other batches, by its first document. Rows that need no comparison carry their document's
+    number: on the ``last`` level those with an earlier document in the batch, before it all that share a hash.
+    So a window that very many documents share is compared once for each batch and not for each document.
+    """
+    order = np.lexsort((docs, hashes))
+    h, d = hashes[order], docs[order]
+    first = np.ones(len(h), bool)
+    first[1:] = h[1:] != h[:-1]
+    settled = ~first
+    settled[1:] &= d[1:] != d[:-1]  # rows with the same id are one document
+    if not last:
+        shared = np.zeros(int(first.sum()), bool)
+        group = np.cumsum(first) - 1
+        shared[group[settled]] = True
+        settled |= first & shared[group]
+    return np.concatenate([order[first], order[settled]]), np.concatenate([np.zeros(first.sum(), np.int32), d[settled]])
+
+
 def _windows(docs: DataFrame, lengths: list[int], level: int) -> DataFrame:
-    """(hash, doc) for each document and window to try on ``level``. ``docs``: doc, text, repeated."""
+    """(hash, doc, settled) for the windows to try on ``level``. ``docs``: doc, text, repeated."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WindowHasher()
         for batch in batches:
-            out, counts = [], []
-            for text, repeated in zip(batch.column(1), batch.column(2)):
-                words = hasher.of_words(text.as_py().encode("utf-8", "surrogatepass").split())
-                known = repeated.values.to_numpy().view(np.uint64) if repeated.is_valid else None
-                out.append(windows_to_try(words, lengths, level, known))
-                counts.append(len(out[-1]))
-            docs_ = batch.column(0).take(pa.array(np.repeat(np.arange(len(counts)), counts)))
-            hashes = np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), docs_], ["hash", "doc"])
+            out = [np.zeros(0, np.uint64)] * batch.num_rows
+            for n, (doc, text, repeated) in enumerate(zip(*batch.columns)):
+                if doc.is_valid and text.is_valid and (repeated.is_valid or level == 0):
+                    words = hasher.of_words(text.as_py().encode("utf-8", "surrogatepass").split())
+                    known = repeated.values.to_numpy().view(np.uint64) if level else None
+                    out[n] = windows_to_try(words, lengths, level, known)
+            if not out:
+                continue
+            hashes, row = np.concatenate(out), np.repeat(np.arange(len(out)), [len(o) for o in out])
+            number = pc.rank(batch.column(0), tiebreaker="dense").to_numpy().astype(np.int32)
+            sent, settled = known_in_batch(hashes, number[row], level == len(lengths) - 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[sent].view(np.int64)), batch.column(0).take(pa.array(row[sent])), pa.array(settled)],
+                ["hash", "doc", "settled"])
 
     return docs.select("doc", "text", "repeated").mapInArrow(
-        run, f"hash bigint, doc {docs.schema['doc'].dataType.simpleString()}")
+        run, f"hash bigint, doc {docs.schema['doc'].dataType.simpleString()}, settled int")
+
+
+def _found_elsewhere(tried: DataFrame, last: bool) -> DataFrame:
+    """(doc, repeated): hashes of each document that others have too; on the ``last`` level, earlier ones."""
+    group = Window.partitionBy("hash", "settled")
+    elsewhere = F.min("doc").over(group) < F.col("doc") if last else F.count("*").over(group) > 1
+    return (tried.withColumn("elsewhere", elsewhere).filter((F.col("settled") > 0) | F.col("elsewhere"))
+            .groupBy("doc").agg(F.collect_list("hash").alias("repeated")))
 
 
 def _remove(text: Column, repeated: Column, window_words: int) -> Column:
@@ -147,18 +183,16 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     all words and removes none elsewhere.
     """
     lengths = doubling_lengths(window_words)
-    texts = docs.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    tried = _windows(texts.withColumn("repeated", F.lit(None).cast("array<bigint>")), lengths, 0)
-    for level in range(1, len(lengths)):
-        shared = tried.groupBy("hash").agg(F.count("*").alias("docs")).filter(F.col("docs") > 1).select("hash")
-        repeated = tried.join(shared, "hash").groupBy("doc").agg(F.collect_list("hash").alias("repeated"))
-        tried = _windows(texts.join(repeated, "doc"), lengths, level)
-    first = tried.groupBy("hash").agg(F.min("doc").alias("first"), F.count("*").alias("docs")).filter(F.col("docs") > 1)
     doc, repeated, found = (free_name(docs, name) for name in ("doc", "repeated", "found"))
-    later = (tried.join(first, "hash").filter(F.col("doc") > F.col("first"))
-             .groupBy(F.col("doc").alias(doc)).agg(F.collect_list("hash").alias(repeated)))
-    out = docs.join(later, F.col(id_col) == F.col(doc), "left").withColumn(
+    known = None
+    for level in range(len(lengths)):
+        # The same join as below, so that texts are shuffled once for both.
+        texts = docs.withColumn(repeated, F.lit(None).cast("array<bigint>")) if known is None else docs.join(
+            known, F.col(id_col) == F.col(doc), "left")
+        texts = texts.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), F.col(repeated).alias("repeated"))
+        known = _found_elsewhere(_windows(texts, lengths, level), level == len(lengths) - 1).select(
+            F.col("doc").alias(doc), F.col("repeated").alias(repeated))
+    out = docs.join(known, F.col(id_col) == F.col(doc), "left").withColumn(
         found, _remove(F.col(text_col), F.col(repeated), window_words))
     return out.select(*[F.col(f"{found}.kept").alias(c) if c == text_col else F.col(c)
                         for c in docs.columns if c not in ("n_words", "n_removed")],

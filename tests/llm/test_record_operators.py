@@ -40,7 +40,6 @@ def documents(spark, rows):
     return spark.createDataFrame([(i, t, "x", "y") for i, t in rows], DOCS)
 
 
-
 def join_groups(pairs, nodes) -> dict:
     """Smallest member of the group of each node."""
     group = {n: {n} for n in nodes}
