@@ -2,7 +2,8 @@
 
 ``try_parse_json`` accepts a valid prefix followed by junk; wrapping the text in ``[...]`` makes
 trailing text a syntax error, so "exactly one JSON object" is: the wrapped text parses, holds one
-element, and that element is an object.
+element, and that element is an object. A text that closes the brackets itself, such as ``{}] x``, must
+also be a valid field of an object.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ def strict_object(text: Column) -> Column:
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     is_obj = F.coalesce(F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
-    return F.when(single & is_obj, first)
+    closed = text.rlike("\\}\\s*\\]")
+    as_field = F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull()
+    return F.when(single & is_obj & F.when(closed, as_field).otherwise(F.lit(True)), first)
 
 
 def is_strict_object(text: Column) -> Column:

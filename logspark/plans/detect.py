@@ -304,33 +304,36 @@ def detect_cascade(spark: SparkSession, root: str, factor: float = 50.0, min_err
 
 def detection_score(spark: SparkSession, root: str) -> DataFrame:
     """Score the detectors against the labelled incidents: one row per incident with the detector
-    for its kind, found or missed, delay from onset to the first detection inside the incident
-    window, and false positives (detections of that detector for the app outside any incident)."""
+    for its kind, found or missed, delay from onset until the first detection was known, and false
+    positives (detections of that detector for the app outside any incident).
+
+    A detection is known when the time it looks at has passed: the minute, hour or window, or the
+    least gap that counts as silence. It finds an incident if it is known after the onset and looks at
+    a time before the end. Missed incidents have no delay and don't enter the median."""
     inc = read_table(spark, root, "incidents")
-    det = (error_burst_baseline(spark, root).select(F.lit("cascade").alias("kind"), "app", F.col("minute").alias("at"))
-           .unionByName(detect_pod_outlier(spark, root).select(F.lit("pod_outlier").alias("kind"), "app",
-                                                                F.col("hour").alias("at")))
-           .unionByName(detect_silence(spark, root).select(F.lit("silence").alias("kind"), "app",
-                                                           F.col("gap_start").alias("at")))
-           .unionByName(detect_novel_shapes(spark, root).select(F.lit("novel_shape").alias("kind"),
-                                                                F.lit(None).cast("string").alias("app"),
-                                                                F.col("first_seen").alias("at")))
-           .unionByName(detect_latency_shift(spark, root).select(F.lit("latency").alias("kind"), "app",
-                                                                 F.col("hour").alias("at")))
-           .unionByName(rule_firings(spark, root).filter(F.col("kind") == "ratio")
-                        .select(F.lit("ratio_drift").alias("kind"), "app", F.col("window_start").alias("at"))))
+
+    def seen(found: DataFrame, kind: str, since: str, seconds, app=F.col("app")) -> DataFrame:
+        known = F.timestamp_micros(F.unix_micros(since) + F.lit(seconds).cast("long") * 1_000_000)
+        return found.select(F.lit(kind).alias("kind"), app.alias("app"), F.col(since).alias("since"), known.alias("at"))
+
+    det = (seen(error_burst_baseline(spark, root), "cascade", "minute", 60)
+           .unionByName(seen(detect_pod_outlier(spark, root), "pod_outlier", "hour", 3600))
+           .unionByName(seen(detect_silence(spark, root), "silence", "gap_start", 4 * 3600))
+           .unionByName(seen(detect_novel_shapes(spark, root), "novel_shape", "first_seen", 0, F.lit(None).cast("string")))
+           .unionByName(seen(detect_latency_shift(spark, root), "latency", "hour", 3600))
+           .unionByName(seen(rule_firings(spark, root).filter(F.col("kind") == "ratio"), "ratio_drift", "window_start",
+                             F.col("window_seconds"))))
     d = det.alias("d")
     i = inc.alias("i")
     match = (F.col("d.kind") == F.col("i.kind")) & (F.col("d.app").isNull() | (F.col("d.app") == F.col("i.app"))) \
-        & (F.col("d.at") >= F.date_trunc("hour", F.col("i.onset")) - F.expr("INTERVAL 4 HOURS")) \
-        & (F.col("d.at") < F.col("i.ends"))
+        & (F.col("d.at") >= F.col("i.onset")) & (F.col("d.since") < F.col("i.ends"))
     j = i.join(d, match, "left").groupBy("i.incident_id", "i.kind", "i.app", "i.onset").agg(
         F.min("d.at").alias("first_detection"), F.count("d.at").alias("detections"))
     delay = (F.unix_micros("first_detection") - F.unix_micros("onset")) / F.lit(1e6)
     per_kind = det.groupBy("kind").agg(F.count("*").alias("all_detections"))
     out = j.join(per_kind, "kind", "left").select(
         "incident_id", "kind", "app", F.col("first_detection").isNotNull().alias("found"),
-        F.greatest(delay, F.lit(0.0)).alias("delay_seconds"),
+        delay.alias("delay_seconds"),
         (F.coalesce(F.col("all_detections"), F.lit(0)) - F.col("detections")).alias("false_positives"))
     return out.withColumn("median_delay_seconds",
                           F.percentile("delay_seconds", 0.5).over(Window.partitionBy()))

@@ -388,11 +388,12 @@ def dataset_digest(spark: SparkSession, root: str) -> DataFrame:
             cols.append(F.array_sort(F.map_entries(F.col(f.name))).alias(f.name))
         else:
             cols.append(F.col(f.name))
-    row = F.struct(*cols)
-    h = F.xxhash64(row)
-    daily = ev.select(F.to_date("timestamp").alias("day"), row.alias("_row"), h.alias("_h")) \
+    # The hash skips nulls, so which columns are null is hashed as well.
+    row = [F.struct(*cols), F.array(*[F.col(f.name).isNull() for f in ev.schema.fields])]
+    h = F.xxhash64(*row)
+    daily = ev.select(F.to_date("timestamp").alias("day"), F.xxhash64(F.lit(1), *row).alias("_h2"), h.alias("_h")) \
               .groupBy("day").agg(F.count("*").alias("rows"),
-                                  F.countDistinct("_row").alias("distinct_rows"),
+                                  F.countDistinct("_h", "_h2").alias("distinct_rows"),
                                   F.sum(F.col("_h").cast("decimal(38,0)")).alias("_s"))
     two64 = F.lit("18446744073709551616").cast("decimal(38,0)")
     m = F.pmod(F.col("_s"), two64)

@@ -31,22 +31,22 @@ def access_json_validity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _cut_bytes(s: Column, n: int) -> Column:
-    """First ``n`` UTF-8 bytes of ``s``."""
-    return F.when(F.octet_length(s) <= n, s).otherwise(
-        F.decode(F.substring(F.encode(s, "UTF-8"), 1, n), "UTF-8"))
+    """First ``n`` UTF-8 bytes of ``s``, fewer where the cut would lie inside a character."""
+    cuts = [F.substring(F.encode(s, "UTF-8"), 1, n - k).cast("string") for k in range(4)]
+    return F.when(F.octet_length(s) <= n, s).otherwise(F.coalesce(*map(F.try_validate_utf8, cuts)))
 
 
-STATUS_REASONS = [(429, "rate limit exceeded"), (504, "upstream timeout"), (404, "route not found"),
-                  (405, "method not allowed")]
+def _trimmed(s: Column) -> Column:
+    return F.btrim(s, F.lit(" \t\n\x0b\x0c\r"))
 
 
 def failure_reason(status: Column, response_body: Column) -> Column:
     """Tagged ``reason:`` first, then fixed status reasons, then the first body line, then defaults."""
     body = F.coalesce(response_body, F.lit(""))
-    first_line = F.trim(F.split_part(F.trim(body), F.lit("\n"), F.lit(1)))
+    first_line = _trimmed(F.split_part(_trimmed(body), F.lit("\n"), F.lit(1)))
     first = _cut_bytes(first_line, 180)
     first = F.when(first.startswith("goroutine "), F.lit("")).otherwise(first)
-    tagged = F.when(first.startswith("reason: "), F.trim(F.substring(first, 9, 1 << 20)))
+    tagged = F.when(first.startswith("reason: "), _trimmed(F.substring(first, 9, 1 << 20)))
     chain = F.when(tagged.isNotNull(), tagged).when(status == 429, "rate limit exceeded") \
              .when(status == 503, F.when(first != "", first).otherwise(F.lit("upstream unavailable"))) \
              .when(status == 504, "upstream timeout").when(status == 404, "route not found") \

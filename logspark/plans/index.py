@@ -13,7 +13,6 @@ its body, so the answer equals a full scan row for row.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +56,8 @@ def _write_postings(postings: DataFrame, key: str, path: str) -> None:
 
 
 def _default_index_path(spark: SparkSession, root: str, kind: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    source = f"{root.rstrip('/')}/log_events.parquet"
+    tag = hashlib.sha1(f"{source} {storage.file_versions(spark, source)}".encode()).hexdigest()[:12]
     return f"{table_path(spark, kind)}/{tag}"
 
 
@@ -76,7 +76,7 @@ def build_ngram_index(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def token_index(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """The token posting table of ``root``, built once and reused while its folder is complete."""
+    """The token posting table of ``root``, built once and reused until the files of the event table change."""
     path = path or _default_index_path(spark, root, "token_index")
     if not storage.exists(spark, f"{path}/_SUCCESS"):
         build_token_index(spark, root, path)

@@ -26,6 +26,16 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
+def file_versions(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and time of change of every file below ``path``, to tell whether a table has changed."""
+    fs, p = _fs_and_path(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        st = files.next()
+        found.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return sorted(found)
+
+
 def delete_own(spark: SparkSession, path: str) -> bool:
     """Remove a folder this job itself wrote in the same run (partition drop)."""
     fs, p = _fs_and_path(spark, path)

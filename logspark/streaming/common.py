@@ -28,11 +28,11 @@ def is_heartbeat() -> Column:
 def after_watermark(cond: Column) -> Column:
     """A filter that stays above the watermark node.
 
-    Catalyst pushes a filter below ``withWatermark`` when it does not reference the event-time
-    column; a pushed filter would hide heartbeats from the watermark. Wrapping the condition in one
-    expression over ``timestamp`` keeps it where it is written.
+    Catalyst pushes each part of a filter below ``withWatermark`` that does not reference the event-time
+    column; a pushed filter would hide heartbeats from the watermark. Asking for the time of rows that
+    meet the condition is one expression over ``timestamp`` that has no parts to push.
     """
-    return F.coalesce(F.col("timestamp").isNotNull() & cond, F.lit(False))
+    return F.when(cond, F.col("timestamp")).isNotNull()
 
 
 def counted() -> Column:
@@ -71,7 +71,7 @@ def start_available_now(writer, checkpoint: str, name: str | None = None) -> Str
 
 
 def run_until_drained(writer, checkpoint: str, idle_ms: int, interval: str = "1 second",
-                      quiet_batches: int = 2, limit_s: float = 600.0) -> RunReport:
+                      quiet_batches: int = 2) -> RunReport:
     """Run a stream whose state closes on processing-time timers until its input is drained.
 
     An ``availableNow`` trigger never ends such a stream (every batch may fire a timer), so the
@@ -86,8 +86,7 @@ def run_until_drained(writer, checkpoint: str, idle_ms: int, interval: str = "1
     try:
         # processAllAvailable() would never return: a processing-time timer makes every trigger
         # run another (empty) batch. The input is drained once a finished batch read no rows.
-        deadline = time.time() + limit_s
-        while time.time() < deadline and q.exception() is None:
+        while q.exception() is None:
             p = q.lastProgress
             if p is not None and int(p.get("numInputRows", 0) or 0) == 0 and not q.status["isDataAvailable"]:
                 break
@@ -95,7 +94,7 @@ def run_until_drained(writer, checkpoint: str, idle_ms: int, interval: str = "1
         drained_at = time.time()
         last = q.lastProgress["batchId"] if q.lastProgress else -1
         seen = 0
-        while seen < quiet_batches and time.time() - drained_at < limit_s:
+        while seen < quiet_batches:
             time.sleep(0.2)
             if q.exception() is not None:
                 break
