@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logspark.functions.jsonx import is_strict_object
 from logspark.plans import detect, events, index
 from logspark.plans.gateway import failure_reason
+from logspark.plans.hdfs import template_id_column
 from logspark.session import run_path
 from logspark.sources.hdfs import classify_lines, parse_fields
 from logspark.streaming.common import read_batches, start_available_now, write_batch
@@ -25,6 +26,13 @@ def test_impossible_dates_and_process_ids_are_not_parsed(spark):
     assert [r.content for r in parse_fields(classified).collect()] == ["fine"]
 
 
+def test_many_templates(spark):
+    templates = spark.createDataFrame([(f"t{n:04d}", f"line {n} [*]") for n in range(1500)], "template_id string, pattern string")
+    lines = spark.createDataFrame([("line 1499 x",), ("line 7 x",), ("other",)], "content string")
+    found = lines.select(template_id_column(spark, templates, F.col("content"))).collect()
+    assert [r[0] for r in found] == ["t1499", "t0007", None]
+
+
 @pytest.mark.parametrize("body, reason", [
     ("\nreason: too big\r\nmore", "too big"), ("\r\n quota \r\n", "quota"), ("a" * 179 + "é", "a" * 179), ("", "request rejected")])
 def test_reason_is_the_first_line_cut_at_a_character(spark, body, reason):
