@@ -18,7 +18,7 @@ def gateway_access_parse(spark: SparkSession, root: str, quarantine: str | None
     """Parsed access lines; lines that are not one JSON object go to the quarantine folder."""
     recs = access_records(gateway_lines(spark, root))
     qpath = quarantine or run_path(spark, "gateway_access_quarantine")
-    recs.filter(~F.col("valid")).select("source_file", "line_no", "line").write.mode("overwrite").json(qpath)
+    recs.filter(~F.col("valid")).select("source_file", "line_no", "line").write.json(qpath)
     return recs.filter(F.col("valid")).withColumn("body", F.col("line")).select(*ACCESS_COLUMNS)
 
 
@@ -140,7 +140,7 @@ def live_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def gateway_ingest(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Live-row table of all gateway sources, with unparsable lines written to quarantine."""
     rows, bad = live_rows(gateway_lines(spark, root))
-    bad.write.mode("overwrite").json(quarantine or run_path(spark, "gateway_quarantine"))
+    bad.write.json(quarantine or run_path(spark, "gateway_quarantine"))
     return rows
 
 

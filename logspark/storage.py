@@ -51,7 +51,7 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, sort_cols: l
     keys = [partition_col, *sort_cols]
     n = n_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    w = out.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
+    w = out.write.option("maxRecordsPerFile", max_records_per_file)
     for k, v in (options or {}).items():
         w = w.option(k, v)
     w.partitionBy(partition_col).parquet(path)
