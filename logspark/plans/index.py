@@ -1,18 +1,18 @@
 """Posting tables and searches answered through them.
 
-Token posting table: one row per distinct (token, span_id, day); trigram posting table: one row per
-distinct (gram, span_id, day). Both are range-partitioned on (day, key, span_id) so a very common
-token or gram is spread over several tasks, sorted so Parquet min/max statistics prune row groups
-on lookup, and written one folder per day so a time window prunes whole folders.
-
-Searches read candidate (span_id, day) pairs from the posting table, semi-join them to the event
-table (broadcast or shuffled as AQE decides from their real size) and verify each candidate against
-its body, so the answer equals a full scan row for row.
+Token posting table: one row per distinct (token, span_id, day, file); trigram posting table: the same per
+(gram, span_id, day, file), where ``file`` is the event file that holds the row. Both are written one folder
+per day, so a time window prunes whole folders, and sorted by key, so Parquet statistics prune row groups.
+
+An index grows with its table: before each search, event files that it doesn't cover yet are indexed and
+their postings are added. Searches read the candidates' postings, open only the event files that hold a
+candidate, and verify each candidate against its body, so the answer equals a full scan row for row.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +20,16 @@ from pyspark.sql import functions as F
 from .. import storage
 from ..functions import text as T
 from ..operators.timebuckets import in_window, ts_lit
-from ..session import table_path
-from ..sources.events import log_events
+from ..session import run_path, table_path
+from ..sources.events import EVENTS, log_events
 
 GRAM = 3
 
 
-def token_postings(events: DataFrame) -> DataFrame:
+def token_postings(events: DataFrame, *extra: str) -> DataFrame:
     toks = F.array_distinct(T.ascii_tokens(F.col("body")))
     return (events.select(F.explode(toks).alias("token"), "span_id",
-                          F.to_date("timestamp").alias("day"))
+                          F.to_date("timestamp").alias("day"), *extra)
             .filter(F.col("token") != ""))
 
 
@@ -40,64 +40,62 @@ def char_grams(text: Column, n: int = GRAM) -> Column:
     return F.when(F.char_length(text) >= n, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
 
 
-def gram_postings(events: DataFrame, n: int = GRAM) -> DataFrame:
-    return events.select(F.explode(char_grams(F.col("body"), n)).alias("gram"), "span_id",
-                         F.to_date("timestamp").alias("day"))
-
-
-def _write_postings(postings: DataFrame, key: str, path: str) -> None:
-    n = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = postings.repartitionByRange(n, "day", key, "span_id")
-    # the range exchange already clusters equal rows, so the distinct adds no second shuffle
-    distinct = ordered.dropDuplicates([key, "span_id", "day"]).sortWithinPartitions("day", key, "span_id")
-    (distinct.write.mode("overwrite").option("maxRecordsPerFile", 20_000_000)
-     .option(f"parquet.bloom.filter.enabled#{key}", "true")
-     .partitionBy("day").parquet(path))
-
+def gram_postings(events: DataFrame, *extra: str) -> DataFrame:
+    return events.select(F.explode(char_grams(F.col("body"))).alias("gram"), "span_id",
+                         F.to_date("timestamp").alias("day"), *extra)
 
-def _default_index_path(spark: SparkSession, root: str, kind: str) -> str:
-    source = f"{root.rstrip('/')}/log_events.parquet"
-    tag = hashlib.sha1(f"{source} {storage.file_versions(spark, source)}".encode()).hexdigest()[:12]
-    return f"{table_path(spark, kind)}/{tag}"
 
+POSTINGS = {"token": token_postings, "gram": gram_postings}
+# Postings are several times larger than the bodies they come from: event bytes per writing task, and the
+# number of tasks over which one very common key is spread.
+EVENT_BYTES_PER_TASK = 32 * 2 ** 20
+TASKS_PER_KEY = 16
 
-def build_token_index(spark: SparkSession, root: str, out: str | None = None) -> str:
-    path = out or _default_index_path(spark, root, "token_index")
-    _write_postings(token_postings(log_events(spark, root).select("timestamp", "span_id", "body")),
-                    "token", path)
-    return path
 
+def _write_postings(spark: SparkSession, key: str, files: list[storage.TableFile], path: str) -> None:
+    events = spark.read.parquet(*[file.path for file in files]).select(
+        "timestamp", "span_id", "body", storage.file_name_column().alias("file"))
+    tasks = max(spark.sparkContext.defaultParallelism, sum(file.size for file in files) // EVENT_BYTES_PER_TASK)
+    part = F.pmod(F.xxhash64("span_id"), F.lit(TASKS_PER_KEY))
+    postings = POSTINGS[key](events, "file").withColumn("part", part).repartition(tasks, "day", key, "part")
+    # equal rows are in one task already, so the distinct adds no second shuffle
+    distinct = postings.dropDuplicates(["day", key, "part", "span_id", "file"]).drop("part").sortWithinPartitions("day", key, "span_id")
+    (distinct.write.option("maxRecordsPerFile", 20_000_000).option(f"parquet.bloom.filter.enabled#{key}", "true")
+     .partitionBy("day").parquet(path))
 
-def build_ngram_index(spark: SparkSession, root: str, out: str | None = None) -> str:
-    path = out or _default_index_path(spark, root, "ngram_index")
-    _write_postings(gram_postings(log_events(spark, root).select("timestamp", "span_id", "body")),
-                    "gram", path)
-    return path
 
+def _event_files(spark: SparkSession, root: str) -> list[storage.TableFile]:
+    return storage.table_files(spark, f"{root.rstrip('/')}/{EVENTS}.parquet")
 
-def token_index(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """The token posting table of ``root``, built once and reused until the files of the event table change."""
-    path = path or _default_index_path(spark, root, "token_index")
-    if not storage.exists(spark, f"{path}/_SUCCESS"):
-        build_token_index(spark, root, path)
-    return spark.read.parquet(path)
 
+def postings(spark: SparkSession, root: str, key: str, path: str | None = None) -> DataFrame:
+    """The posting table of ``key`` (token or gram), brought up to date with the event files of ``root``.
 
-def ngram_index(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    path = path or _default_index_path(spark, root, "ngram_index")
-    if not storage.exists(spark, f"{path}/_SUCCESS"):
-        build_ngram_index(spark, root, path)
-    return spark.read.parquet(path)
+    ``path``/covered lists the indexed files and the folder of their postings; it is written last, so a build
+    that fails is repeated. Postings of files that have changed since only add candidates."""
+    path = path or f"{table_path(spark, key)}_index/{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
+    covered = spark.read.parquet(f"{path}/covered").collect() if storage.exists(spark, f"{path}/covered") else []
+    known = {(row.name, row.size, row.changed) for row in covered}
+    new = [file for file in _event_files(spark, root) if (file.name, file.size, file.changed) not in known]
+    folders = {row.folder for row in covered}
+    if new:
+        folder = f"{path}/postings/build=b{uuid.uuid4().hex}"
+        _write_postings(spark, key, new, folder)
+        spark.createDataFrame([(*file, folder) for file in new], "name string, path string, size long, changed long, folder string") \
+            .coalesce(1).write.mode("append").parquet(f"{path}/covered")
+        folders.add(folder)
+    reader = spark.read.schema(f"{key} string, span_id string, file string, day date").option("basePath", f"{path}/postings")
+    return reader.parquet(*sorted(folders))
 
 
 def token_index_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    path = build_token_index(spark, root, out)
-    return spark.read.parquet(path).select("token", "span_id", "day")
+    """Build the token posting table of all events anew, by default in a folder of its own."""
+    return postings(spark, root, "token", out or run_path(spark, "token_index")).select("token", "span_id", "day").distinct()
 
 
 def ngram_index_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    path = build_ngram_index(spark, root, out)
-    return spark.read.parquet(path).select("gram", "span_id", "day")
+    """Build the trigram posting table of all events anew, by default in a folder of its own."""
+    return postings(spark, root, "gram", out or run_path(spark, "ngram_index")).select("gram", "span_id", "day").distinct()
 
 
 def _day_window(day: Column, t0, t1) -> Column:
@@ -109,46 +107,50 @@ def _day_window(day: Column, t0, t1) -> Column:
     return pred
 
 
-def token_candidates(postings: DataFrame, tokens: list[str], t0=None, t1=None) -> DataFrame:
-    """(span_id, day) pairs whose posting lists hold every token."""
-    toks = list(dict.fromkeys(tokens))
-    hits = postings.filter(F.col("token").isin(toks) & _day_window(F.col("day"), t0, t1))
-    return (hits.groupBy("span_id", "day").agg(F.countDistinct("token").alias("_k"))
-            .filter(F.col("_k") == len(toks)).drop("_k"))
+def candidates(spark: SparkSession, root: str, kind: str, query: str, t0=None, t1=None, index_path: str | None = None) -> DataFrame:
+    """(span_id, day, file) of the rows that may match: their posting lists hold every token of the query, or
+    every trigram of the substring."""
+    if kind == "token":
+        key, wanted = "token", set(T.query_tokens(query))
+    else:
+        key, wanted = "gram", {query[i:i + GRAM] for i in range(len(query) - GRAM + 1)}
+    if not wanted:
+        raise ValueError(f"nothing to look up for {query!r}")
+    hits = postings(spark, root, key, index_path).filter(F.col(key).isin(sorted(wanted)) & _day_window(F.col("day"), t0, t1))
+    return (hits.groupBy("span_id", "day", "file").agg(F.countDistinct(key).alias("_k"))
+            .filter(F.col("_k") == len(wanted)).drop("_k"))
 
 
-def gram_candidates(postings: DataFrame, needle: str, t0=None, t1=None) -> DataFrame:
-    grams = sorted({needle[i:i + GRAM] for i in range(len(needle) - GRAM + 1)})
-    hits = postings.filter(F.col("gram").isin(grams) & _day_window(F.col("day"), t0, t1))
-    return (hits.groupBy("span_id", "day").agg(F.countDistinct("gram").alias("_k"))
-            .filter(F.col("_k") == len(grams)).drop("_k"))
+def matches(kind: str, query: str) -> Column:
+    found = T.has_all_tokens(F.col("body"), query) if kind == "token" else T.has_substring(F.col("body"), query)
+    return F.coalesce(found, F.lit(False))
 
 
-def _rows_of(events: DataFrame, candidates: DataFrame) -> DataFrame:
-    ev = events.withColumn("day", F.to_date("timestamp"))
-    return ev.join(candidates, ["span_id", "day"], "left_semi").drop("day")
+OUT = ["timestamp", "app", "pod", "span_id", "body"]
 
 
-OUT = ["timestamp", "app", "pod", "span_id", "body"]
+def _search(spark: SparkSession, root: str, kind: str, query: str, t0, t1, index_path: str | None) -> DataFrame:
+    """Rows of the candidates that match. Only the names of the files to open are collected."""
+    found = candidates(spark, root, kind, query, t0, t1, index_path)
+    names = {row.file for row in found.select("file").distinct().collect()}
+    files = [file.path for file in _event_files(spark, root) if file.name in names]
+    events = spark.read.parquet(*files) if files else log_events(spark, root).limit(0)
+    rows = events.select(*OUT).filter(in_window(F.col("timestamp"), t0, t1) & matches(kind, query))
+    return rows.withColumn("day", F.to_date("timestamp")).join(found, ["span_id", "day"], "left_semi").select(*OUT)
 
 
 def indexed_token_search(spark: SparkSession, root: str, query: str = "qvkpa qvkpb",
                          t0=None, t1=None, index_path: str | None = None) -> DataFrame:
-    toks = T.query_tokens(query)
-    if not toks:
-        raise ValueError(f"query has no token: {query!r}")
-    cands = token_candidates(token_index(spark, root, index_path), toks, t0, t1)
-    ev = log_events(spark, root).select(*OUT).filter(in_window(F.col("timestamp"), t0, t1))
-    return _rows_of(ev, cands).filter(T.has_all_tokens(F.col("body"), query)).select(*OUT)
+    """Rows whose tokens include every token of the query, found through the token posting table."""
+    return _search(spark, root, "token", query, t0, t1, index_path)
 
 
 def ngram_substring_search(spark: SparkSession, root: str, needle: str = "ction refus",
                            t0=None, t1=None, index_path: str | None = None) -> DataFrame:
-    ev = log_events(spark, root).select(*OUT).filter(in_window(F.col("timestamp"), t0, t1))
+    """Rows whose body contains the needle, found through the trigram posting table; shorter needles are scanned for."""
     if len(needle) < GRAM:
-        return ev.filter(T.has_substring(F.col("body"), needle)).select(*OUT)
-    cands = gram_candidates(ngram_index(spark, root, index_path), needle, t0, t1)
-    return _rows_of(ev, cands).filter(T.has_substring(F.col("body"), needle)).select(*OUT)
+        return log_events(spark, root).select(*OUT).filter(in_window(F.col("timestamp"), t0, t1) & matches("substring", needle))
+    return _search(spark, root, "substring", needle, t0, t1, index_path)
 
 
 def _fail_unless(df: DataFrame, ok: Column, message: str) -> DataFrame:
@@ -156,6 +158,25 @@ def _fail_unless(df: DataFrame, ok: Column, message: str) -> DataFrame:
     return df.filter(F.when(ok, F.lit(True)).otherwise(F.raise_error(F.lit(message))).cast("boolean"))
 
 
+def scan_and_index_hits(spark: SparkSession, root: str, checks: list[tuple[str, str, str]]) -> DataFrame:
+    """Per check (name, kind, query): all rows, rows that match by a scan, and those of them that the posting
+    tables name as candidates. Bodies are read once for all checks and don't take part in the join."""
+    found = None
+    for name, kind, query in checks:
+        one = candidates(spark, root, kind, query).select("span_id", "day", F.lit(name).alias("check"))
+        found = one if found is None else found.unionByName(one)
+    found = found.groupBy("span_id", "day").agg(F.collect_set("check").alias("candidate_of"))
+    tests = F.array_compact(F.array(*[F.when(matches(kind, query), F.lit(name)) for name, kind, query in checks]))
+    rows = log_events(spark, root).select("span_id", F.to_date("timestamp").alias("day"), tests.alias("match_of"))
+    counts = [F.count("*").alias("total")]
+    for n, (name, _, _) in enumerate(checks):
+        scan, index = F.array_contains("match_of", name), F.coalesce(F.array_contains("candidate_of", name), F.lit(False))
+        counts += [F.count_if(scan).alias(f"scan{n}"), F.count_if(scan & index).alias(f"index{n}")]
+    each = F.array(*[F.struct(F.lit(name).alias("check"), F.col(f"scan{n}").alias("scan_hits"), F.col(f"index{n}").alias("index_hits"))
+                     for n, (name, _, _) in enumerate(checks)])
+    return rows.join(found, ["span_id", "day"], "left").agg(*counts).select("total", F.inline(each))
+
+
 GATE_CHECKS = [("tok_rare", "token", "qvkrare"), ("tok_mid", "token", "qvkmid"),
                ("tok_hot", "token", "qvkhot"), ("pair", "token", "qvkpa qvkpb"),
                ("sub", "substring", "ction refus")]
@@ -163,25 +184,7 @@ GATE_CHECKS = [("tok_rare", "token", "qvkrare"), ("tok_mid", "token", "qvkmid"),
 
 def semantic_gate(spark: SparkSession, root: str, fail: bool = True) -> DataFrame:
     """Scan answers and posting-table answers for the frozen checks, which must agree."""
-    ev = log_events(spark, root).select("timestamp", "span_id", "body")
-    b = F.col("body")
-    scan_aggs, parts = [], []
-    for name, kind, q in GATE_CHECKS:
-        pred = T.has_all_tokens(b, q) if kind == "token" else T.has_substring(b, q)
-        scan_aggs.append(F.count_if(F.coalesce(pred, F.lit(False))).alias(name))
-        if kind == "token":
-            cands = token_candidates(token_index(spark, root), T.query_tokens(q))
-        else:
-            cands = gram_candidates(ngram_index(spark, root), q)
-        idx = _rows_of(ev, cands).filter(pred).agg(F.count("*").alias("index_hits"))
-        parts.append(idx.select(F.lit(name).alias("check"), "index_hits"))
-    scan = ev.agg(*scan_aggs)
-    stack = ", ".join(f"'{n}', {n}" for n, _, _ in GATE_CHECKS)
-    scan_long = scan.selectExpr(f"stack({len(GATE_CHECKS)}, {stack}) as (check, scan_hits)")
-    index_long = parts[0]
-    for p in parts[1:]:
-        index_long = index_long.unionByName(p)
-    out = scan_long.join(index_long, "check").select(
+    out = scan_and_index_hits(spark, root, GATE_CHECKS).select(
         "check", "scan_hits", "index_hits", (F.col("scan_hits") == F.col("index_hits")).alias("equal"))
     return _fail_unless(out, F.col("equal"), "semantic gate failed: scan and index disagree") if fail else out
 
@@ -191,19 +194,10 @@ PROOF_QUERIES = ["qvkrare", "qvkmid", "qvkhot", "qvkpa qvkpb", "connection refus
 
 def index_proof(spark: SparkSession, root: str) -> DataFrame:
     """Share of all rows read as candidates through the token posting table per frozen query."""
-    ev = log_events(spark, root).select("timestamp", "span_id", "body")
-    total = ev.agg(F.count("*").alias("total"))
-    parts = []
-    for q in PROOF_QUERIES:
-        cands = token_candidates(token_index(spark, root), T.query_tokens(q))
-        n = _rows_of(ev, cands).filter(T.has_all_tokens(F.col("body"), q)).agg(F.count("*").alias("candidates"))
-        parts.append(n.select(F.lit(q).alias("query"), "candidates"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    ratio = F.col("candidates") / F.col("total")
-    return out.crossJoin(total).select("query", "total", "candidates", ratio.alias("ratio"),
-                                       (ratio <= 0.5).alias("pruned"))
+    hits = scan_and_index_hits(spark, root, [(query, "token", query) for query in PROOF_QUERIES])
+    ratio = F.col("index_hits") / F.col("total")
+    return hits.select(F.col("check").alias("query"), "total", F.col("index_hits").alias("candidates"), ratio.alias("ratio"),
+                       (ratio <= 0.5).alias("pruned"))
 
 
 TOKEN_INDEX_BUILD_SQL = """

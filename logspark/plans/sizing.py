@@ -115,7 +115,7 @@ def storage_bytes_per_gb(spark: SparkSession, root: str) -> DataFrame:
     for name, layout in layouts.items():
         path = run_path(spark, f"layout_{name}")
         layout.write.parquet(path)
-        sizes[name] = sum(size for file, size, _ in storage.file_versions(spark, path) if file.endswith(".parquet"))
+        sizes[name] = sum(file.size for file in storage.table_files(spark, path))
     sizes["remainder"] = sizes.pop("table") - sizes["body"] - sizes["columns"]
     raw = events.agg(F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("raw_bytes"))
     parts = F.explode(F.array(*[F.struct(F.lit(k).alias("part"), F.lit(v).cast("bigint").alias("stored_bytes")) for k, v in sizes.items()]))

@@ -3,7 +3,11 @@ so they work the same on local disk, HDFS or an object store)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -26,16 +30,34 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
-def file_versions(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """Name, size and time of change of every file below ``path``, to tell whether a table has changed."""
+class TableFile(NamedTuple):
+    """A data file of a table. ``name`` is what ``file_name_column`` gives for its rows."""
+    name: str
+    path: str
+    size: int
+    changed: int
+
+
+SCHEME = "^[^:/]+:/+"
+
+
+def table_files(spark: SparkSession, path: str) -> list[TableFile]:
+    """Data files below ``path`` with their size and time of change."""
     fs, p = _fs_and_path(spark, path)
     found, files = [], fs.listFiles(p, True)
     while files.hasNext():
         st = files.next()
-        found.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+        if not st.getPath().getName().startswith(("_", ".")):
+            name = re.sub(SCHEME, "", st.getPath().toUri().toString())
+            found.append(TableFile(name, st.getPath().toString(), st.getLen(), st.getModificationTime()))
     return sorted(found)
 
 
+def file_name_column() -> Column:
+    """The ``TableFile.name`` of the file that a row was read from."""
+    return F.regexp_replace("_metadata.file_path", SCHEME, "")
+
+
 def delete_own(spark: SparkSession, path: str) -> bool:
     """Remove a folder this job itself wrote in the same run (partition drop)."""
     fs, p = _fs_and_path(spark, path)

@@ -59,7 +59,9 @@ def test_index_search_finds_rows_added_later(spark, event_table):
     assert index.indexed_token_search(spark, root, query="zzadded").count() == 0
     row = spark.read.parquet(path).filter("span_id is not null").limit(1).withColumn("body", F.lit("one zzadded row"))
     row.write.mode("append").parquet(path)
-    assert index.indexed_token_search(spark, root, query="zzadded").count() == 1
+    found = index.indexed_token_search(spark, root, query="zzadded")
+    assert found.count() == 1
+    assert len([file for file in found.inputFiles() if "log_events.parquet" in file]) == 1
 
 
 def test_digest_tells_null_from_empty_attributes(spark, event_table):
