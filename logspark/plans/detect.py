@@ -56,7 +56,7 @@ def rule_windows(base: DataFrame, rules: DataFrame) -> DataFrame:
     """
     r = rules.select("rule_id", F.col("app").alias("rule_app"), "kind", F.lower(F.trim("level")).alias("rule_level"),
                      "window_seconds", "min_count", "max_ratio")
-    j = base.join(F.broadcast(r), F.col("rule_app").isNull() | (F.col("rule_app") == F.col("app")))
+    j = base.join(r, F.col("rule_app").isNull() | (F.col("rule_app") == F.col("app")))
     ws = floor_time(F.col("bucket"), F.col("window_seconds"))
     g = j.groupBy("rule_id", "app", ws.alias("window_start")).agg(
         F.first("kind").alias("kind"), F.first("window_seconds").alias("window_seconds"),
@@ -87,15 +87,15 @@ def alert_replay_score(spark: SparkSession, root: str) -> DataFrame:
     fire = rule_firings(spark, root).select("rule_id", "app", "window_start", "window_seconds")
     inc = read_table(spark, root, "incidents").select("incident_id", F.col("app").alias("i_app"), "onset", "ends")
     wend = F.col("window_start") + F.make_dt_interval(secs=F.col("window_seconds"))
-    hit = fire.join(F.broadcast(inc), (F.col("i_app") == F.col("app")) & (F.col("window_start") < F.col("ends"))
+    hit = fire.join(inc, (F.col("i_app") == F.col("app")) & (F.col("window_start") < F.col("ends"))
                     & (wend > F.col("onset")), "left")
-    per_fire = hit.groupBy("rule_id", "app", "window_start").agg(
-        F.count("incident_id").alias("_n"), F.collect_set("incident_id").alias("_ids"))
-    per_rule = per_fire.groupBy("rule_id").agg(
-        F.count("*").alias("firings"), F.count_if(F.col("_n") > 0).alias("true_firings"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_ids")))).alias("found"))
+    firing = F.struct("app", "window_start")
+    per_rule = hit.groupBy("rule_id").agg(
+        F.countDistinct(firing).alias("firings"),
+        F.countDistinct(F.when(F.col("incident_id").isNotNull(), firing)).alias("true_firings"),
+        F.countDistinct("incident_id").alias("found"))
     covered = rules.select("rule_id", F.col("app").alias("r_app")).join(
-        F.broadcast(inc), F.col("r_app").isNull() | (F.col("r_app") == F.col("i_app")), "left") \
+        inc, F.col("r_app").isNull() | (F.col("r_app") == F.col("i_app")), "left") \
         .groupBy("rule_id").agg(F.count("incident_id").alias("_cov"))
     j = rules.select("rule_id").join(per_rule, "rule_id", "left").join(covered, "rule_id", "left")
     firings = F.coalesce(F.col("firings"), F.lit(0)).cast("long")
@@ -115,7 +115,7 @@ def incident_truth_check(spark: SparkSession, root: str, kind: str = "ratio_drif
     hours = dense_buckets(inc.select("i_app", "onset", F.col("onset").alias("s"),
                                      (F.col("ends") - F.expr("INTERVAL 1 HOUR")).alias("e")), "s", "e", 3600, "hour")
     ev = log_events(spark, root).select("timestamp", "app", "status")
-    j = ev.join(F.broadcast(inc), (F.col("app") == F.col("i_app")) & (F.col("timestamp") >= F.col("onset"))
+    j = ev.join(inc, (F.col("app") == F.col("i_app")) & (F.col("timestamp") >= F.col("onset"))
                 & (F.col("timestamp") < F.col("ends")))
     counts = j.groupBy(hour().alias("hour")).agg(F.count("*").alias("total"), F.count_if(is_rejected()).alias("rejected"))
     d = hours.join(counts, "hour", "left")
@@ -168,13 +168,17 @@ def detect_pod_outlier(spark: SparkSession, root: str, min_rows: int = 20, min_s
     per = ev.groupBy("app", "pod", hour().alias("hour")).agg(
         F.count("*").alias("rows"), F.count_if(is_error()).alias("errors")) \
         .withColumn("share", F.col("errors") / F.col("rows"))
-    peers = per.groupBy("app", "hour").agg(F.collect_list(F.struct("pod", "share")).alias("_p"))
-    j = per.join(peers, ["app", "hour"])
-    others = F.array_sort(F.transform(F.filter("_p", lambda x: x["pod"] != F.col("pod")), lambda x: x["share"]))
-    n = F.size(others)
-    mid = F.when(n % 2 == 1, F.element_at(others, ((n + 1) / 2).cast("int"))) \
-           .otherwise((F.element_at(others, (n / 2).cast("int")) + F.element_at(others, (n / 2 + 1).cast("int"))) / 2)
-    d = j.withColumn("_n", n).filter(F.col("_n") > 0).withColumn("peer_median", mid)
+    peers = Window.partitionBy("app", "hour")
+    ranked = per.withColumn("rank", F.row_number().over(peers.orderBy("share", "pod"))).withColumn("others", F.count("*").over(peers) - 1)
+
+    def other(place: Column) -> Column:
+        """Share at ``place`` of the order without this pod: one further on if the pod itself comes before."""
+        def at(rank: Column) -> Column:
+            return F.max(F.when(F.col("rank") == rank, F.col("share"))).over(peers)
+        return F.when(F.col("rank") <= place, at(place + 1)).otherwise(at(place))
+
+    n = F.col("others")
+    d = ranked.withColumn("peer_median", (other(F.floor((n + 1) / 2)) + other(F.floor(n / 2) + 1)) / 2).filter(n > 0)
     return d.filter((F.col("rows") >= min_rows) & (F.col("share") >= min_share)
                     & (F.col("share") >= factor * F.col("peer_median"))) \
             .select("app", "pod", "hour", "rows", "errors", "share", "peer_median")
@@ -182,13 +186,12 @@ def detect_pod_outlier(spark: SparkSession, root: str, min_rows: int = 20, min_s
 
 def detect_novel_shapes(spark: SparkSession, root: str, t0="2026-09-07 00:00:00",
                         t1="2026-09-08 00:00:00") -> DataFrame:
-    """Templates present in [t0, t1) and absent from every earlier row (anti join)."""
-    ev = log_events(spark, root).select("timestamp", "app", "body").filter(F.col("body").isNotNull()) \
-        .withColumn("template", S.to_template(F.col("body")))
-    win = ev.filter(in_window(F.col("timestamp"), t0, t1)).groupBy("template").agg(
-        F.count("*").alias("rows"), F.countDistinct("app").alias("apps"), F.min("timestamp").alias("first_seen"))
-    base = ev.filter(F.col("timestamp") < ts_lit(t0)).select("template")
-    return win.join(base, "template", "left_anti")
+    """Templates whose first row lies in [t0, t1), with their rows and apps there."""
+    inside = in_window(F.col("timestamp"), t0, t1)
+    ev = log_events(spark, root).select("timestamp", "app", "body").filter(F.col("body").isNotNull() & in_window(F.col("timestamp"), None, t1))
+    seen = ev.groupBy(S.to_template(F.col("body")).alias("template")).agg(
+        F.count_if(inside).alias("rows"), F.countDistinct(F.when(inside, F.col("app"))).alias("apps"), F.min("timestamp").alias("first_seen"))
+    return seen.filter(F.col("first_seen") >= ts_lit(t0))
 
 
 def detect_latency_shift(spark: SparkSession, root: str, min_n: int = 20) -> DataFrame:
@@ -281,25 +284,25 @@ def causal_lag(spark: SparkSession, root: str, upstream: str = "payment-gateway"
 
 def detect_cascade(spark: SparkSession, root: str, factor: float = 50.0, min_errors: int = 10,
                    min_lag: int = 5, max_lag: int = 20) -> DataFrame:
-    """Crash-cascade candidates: an app's error-burst minute followed 5-20 s later by errors of
-    other apps that share its traces. One row per (root app, burst minute) naming the downstream
-    apps, how many downstream errors followed, and how many of them share a trace with the root.
-    """
-    bursts = error_burst_baseline(spark, root, factor, min_errors)
-    ev = log_events(spark, root).select("app", "timestamp", "trace_id", "level").filter(is_error())
-    b = bursts.select(F.col("app").alias("root_app"), "minute")
-    root_err = ev.join(F.broadcast(b), (F.col("app") == F.col("root_app"))
-                       & (minute() == F.col("minute"))).select("root_app", "minute", F.col("trace_id").alias("rt"),
-                                                             F.col("timestamp").alias("rts"))
-    down = ev.select(F.col("app").alias("down_app"), F.col("timestamp").alias("dts"), F.col("trace_id").alias("dt"))
-    j = root_err.filter(F.col("rt").isNotNull() & (F.col("rt") != "")).join(
-        down, (F.col("dt") == F.col("rt")) & (F.col("down_app") != F.col("root_app")))
-    lag = (F.unix_micros("dts") - F.unix_micros("rts")) / F.lit(1e6)
-    j = j.filter((lag >= min_lag) & (lag <= max_lag))
-    return j.groupBy("root_app", "minute").agg(
+    """Crash cascades: an app's burst of errors, and errors of other apps ``min_lag`` to ``max_lag`` seconds
+    after its first one on the same trace. One row per root app and minute of its burst, with the downstream apps,
+    their errors (each counted once) and the shared traces.
+
+    An app whose own burst follows that of another app in the same way is downstream and names no cascade."""
+    bursts = error_burst_baseline(spark, root, factor, min_errors).select("app", "minute")
+    errors = log_events(spark, root).select("app", "timestamp", "trace_id", "span_id", "level") \
+        .filter(is_error() & (F.col("trace_id") != "")).drop("level").withColumn("minute", minute()).distinct()
+    first = errors.join(bursts, ["app", "minute"], "left_semi").groupBy("trace_id", F.col("app").alias("root_app"), "minute") \
+        .agg(F.min("timestamp").alias("began"))
+    later = errors.select("trace_id", F.col("app").alias("down_app"), "span_id", "timestamp", F.col("minute").alias("down_minute"))
+    lag = F.unix_micros("timestamp") - F.unix_micros("began")
+    follows = first.join(later, "trace_id").filter(
+        (F.col("down_app") != F.col("root_app")) & lag.between(min_lag * 1_000_000, max_lag * 1_000_000))
+    downstream = follows.select(F.col("down_app").alias("root_app"), F.col("down_minute").alias("minute")).distinct()
+    return follows.join(downstream, ["root_app", "minute"], "left_anti").groupBy("root_app", "minute").agg(
         F.array_sort(F.collect_set("down_app")).alias("downstream_apps"),
-        F.count("*").alias("downstream_errors"), F.countDistinct("rt").alias("shared_traces")) \
-        .orderBy(F.col("shared_traces").desc(), "minute")
+        F.countDistinct("down_app", "span_id", "timestamp").alias("downstream_errors"),
+        F.countDistinct("trace_id").alias("shared_traces")).orderBy(F.col("shared_traces").desc(), "minute")
 
 
 def detection_score(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ Windows only ever run over aggregated rows (hours, minutes, streams), never over
 
 from __future__ import annotations
 
+import logging
 import math
 from fractions import Fraction
 
@@ -17,8 +18,11 @@ from ..functions import shapes as S
 from ..functions import text as T
 from ..operators.ranking import top_k, top_n_total
 from ..operators.timebuckets import dense_buckets, floor_time, in_window, ts_lit
+from ..session import run_path
 from ..sources.events import is_error, is_rejected, level_norm, log_events
 
+log = logging.getLogger(__name__)
+
 
 def minute() -> Column:
     return F.date_trunc("minute", F.col("timestamp"))
@@ -87,18 +91,15 @@ def log_templates(spark: SparkSession, root: str, k: int = 50, t0=None, t1=None)
         .select("rank", "template", "rows", "first_seen")
 
 
-def _latest_ts(df: DataFrame) -> DataFrame:
-    return df.agg(F.max("timestamp").alias("_now"))
+def _latest(events: DataFrame) -> Column:
+    """The latest timestamp as a plain value, so that a bound on it reaches the scan."""
+    return F.timestamp_micros(F.lit(events.agg(F.unix_micros(F.max("timestamp"))).first()[0]).cast("bigint"))
 
 
 def rows_per_5s_by_level(spark: SparkSession, root: str, now=None) -> DataFrame:
     """5-second buckets over [now - 15 min, now); ``now`` defaults to the latest timestamp."""
     ev = log_events(spark, root).select("timestamp", "level")
-    if now is None:
-        ev = ev.crossJoin(F.broadcast(_latest_ts(log_events(spark, root).select("timestamp"))))
-        n = F.col("_now")
-    else:
-        n = ts_lit(now)
+    n = _latest(ev) if now is None else ts_lit(now)
     df = ev.filter((F.col("timestamp") >= n - F.expr("INTERVAL 15 MINUTES")) & (F.col("timestamp") < n))
     return df.groupBy(floor_time(F.col("timestamp"), 5).alias("bucket"),
                       F.coalesce(level_norm(), F.lit("")).alias("level_norm")) \
@@ -234,7 +235,7 @@ def ratio_first_exceeds(spark: SparkSession, root: str, app: str = "checkout-api
                         thresholds: tuple = (0.03, 0.04, 0.05)) -> DataFrame:
     """First hour whose rejected share is strictly above each threshold (exact rational compare).
 
-    A threshold that is never exceeded yields a null ``first_hour``; ``never_exceeded`` reports it.
+    A threshold that is never exceeded yields a null ``first_hour`` and is logged as an error.
     """
     hourly = _hourly_app(spark, root, app)
     parts = []
@@ -248,7 +249,12 @@ def ratio_first_exceeds(spark: SparkSession, root: str, app: str = "checkout-api
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    path = run_path(spark, "ratio_first_exceeds")
+    out.coalesce(1).write.parquet(path)
+    result = spark.read.parquet(path)
+    for row in never_exceeded(result).collect():
+        log.error("the rejected share of %s never exceeds %s", app, row.threshold)
+    return result
 
 
 def never_exceeded(result: DataFrame) -> DataFrame:
@@ -272,13 +278,7 @@ WINDOWS = [("1h", 3600), ("24h", 86400), ("48h", 172800), ("7d", 604800)]
 def window_counts(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Rows, errors and rejected rows over [now - d, now) for the four look-back windows."""
     ev = log_events(spark, root).select("timestamp", "level", "status")
-    if now is None:
-        latest = log_events(spark, root).select("timestamp").agg(
-            (F.max("timestamp") + F.expr("INTERVAL 1 MICROSECOND")).alias("_now"))
-        ev = ev.crossJoin(F.broadcast(latest))
-        n = F.col("_now")
-    else:
-        n = ts_lit(now)
+    n = _latest(ev) + F.expr("INTERVAL 1 MICROSECOND") if now is None else ts_lit(now)
     widest = max(s for _, s in WINDOWS)
     ev = ev.filter((F.col("timestamp") >= n - F.make_dt_interval(secs=F.lit(widest)))
                    & (F.col("timestamp") < n))
@@ -312,11 +312,7 @@ def recent_problems(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
 def recent_tail(spark: SparkSession, root: str, app: str = "orders-api", now=None,
                 k: int = 100) -> DataFrame:
     ev = log_events(spark, root).select("timestamp", "app", "pod", "level", "span_id", "body")
-    if now is None:
-        ev = ev.crossJoin(F.broadcast(_latest_ts(log_events(spark, root).select("timestamp"))))
-        n = F.col("_now")
-    else:
-        n = ts_lit(now)
+    n = _latest(ev) if now is None else ts_lit(now)
     df = ev.filter((F.col("app") == app) & (F.col("timestamp") >= n - F.expr("INTERVAL 5 MINUTES"))
                    & (F.col("timestamp") <= n))
     order = [F.col("timestamp").desc(), F.col("span_id").asc(), F.col("body").asc()]

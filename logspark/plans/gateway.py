@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import text as T
 from ..operators.ranking import top_k
 from ..session import run_path
-from ..sources.gateway import access_records, backend_records, gateway_lines, parse_backend, parse_proxy
+from ..sources.gateway import access_records, backend_records, gateway_lines, lines_before_records, parse_backend, parse_proxy
 
 ACCESS_COLUMNS = ["source_file", "line_no", "timestamp", "method", "path", "status", "duration_us",
                   "request_id", "level", "body"]
@@ -106,8 +106,8 @@ LIVE_ROW_COLUMNS = ["timestamp", "source", "host_name", "host_ip", "level", "com
 def live_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One live-row table from the three sources (absent columns defaulted) and the quarantine.
 
-    Quarantine holds access lines that are not one JSON object and backend records that do not
-    parse; proxy lines that match no format are kept as debug rows, as the proxy format allows.
+    Quarantine holds access lines that are not one JSON object, backend records that do not parse and
+    backend lines before the first record; proxy lines that match no format are kept as debug rows, as the proxy format allows.
     """
     acc = access_records(lines)
     good_acc = acc.filter(F.col("valid") & F.col("timestamp").isNotNull()).select(
@@ -124,6 +124,9 @@ def live_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "component", F.col("message").alias("body"), "source_file", "first_line_no")
     bad_back = back.filter(F.col("timestamp").isNull()).select(
         "source_file", "first_line_no", "text", F.lit("backend record does not parse").alias("reason"))
+    stray = lines_before_records(lines).select(
+        "source_file", F.col("line_no").alias("first_line_no"), F.col("line").alias("text"),
+        F.lit("backend line before the first record").alias("reason"))
     prox = parse_proxy(lines)
     good_prox = prox.select(
         "timestamp", F.lit("proxy").alias("source"), F.lit("proxy").alias("host_name"), F.lit("").alias("host_ip"),
@@ -134,7 +137,7 @@ def live_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
                    .fillna({"method": "", "path": "", "request_id": "", "component": "", "host_name": "",
                             "host_ip": ""}) \
                    .fillna(0, subset=["status", "duration_us"])
-    return rows.select(*LIVE_ROW_COLUMNS), bad_acc.unionByName(bad_back)
+    return rows.select(*LIVE_ROW_COLUMNS), bad_acc.unionByName(bad_back).unionByName(stray)
 
 
 def gateway_ingest(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:

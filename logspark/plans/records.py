@@ -165,35 +165,35 @@ from r group by all
 """
 
 
-def warm_cpu_pairs(reps: DataFrame) -> DataFrame:
-    """Warm CPU-seconds (mean of repetitions 2 and 3, both present) of both engines per
+def warm_pairs(reps: DataFrame, measure: str) -> DataFrame:
+    """Warm ``measure`` (mean of repetitions 2 and 3, both present) of both engines per
     (run, query, arm, size)."""
     has = [F.max(F.when(F.col("rep") == r, 1).otherwise(0)) for r in (2, 3)]
     m = reps.groupBy(*MEASUREMENT).agg(
-        F.avg(F.when(F.col("rep").isin(2, 3), F.col("cpu_seconds"))).alias("_cpu"),
+        F.avg(F.when(F.col("rep").isin(2, 3), F.col(measure))).alias("_mean"),
         (has[0] * has[1]).alias("_ok"))
-    m = m.withColumn("warm_cpu", F.when(F.col("_ok") == 1, F.col("_cpu")))
+    m = m.withColumn("warm", F.when(F.col("_ok") == 1, F.col("_mean")))
     return m.groupBy("run_id", "query_id", "arm", "size_gb").agg(
-        F.max(F.when(F.col("engine") == COLSTORE, F.col("warm_cpu"))).alias("colstore_cpu"),
-        F.max(F.when(F.col("engine") == SEARCHSTORE, F.col("warm_cpu"))).alias("searchstore_cpu"))
+        F.max(F.when(F.col("engine") == COLSTORE, F.col("warm"))).alias("colstore"),
+        F.max(F.when(F.col("engine") == SEARCHSTORE, F.col("warm"))).alias("searchstore"))
 
 
-# Decision thresholds on the engine CPU ratios (search store over column store), per size.
+# Decision thresholds on the engine ratios (search store over column store), per size.
 LOW_RATIO, HIGH_RATIO = 2.0, 3.0
 
 
 def outcome_class(spark: SparkSession, root: str, ft_query: str = "q01", ft_arm: str = "index",
-                  col_query: str = "q08", col_arm: str = "plain") -> DataFrame:
+                  col_query: str = "q08", col_arm: str = "plain", measure: str = "engine_wall_ms") -> DataFrame:
     """Classify, per run and size, the full-text ratio (FT) and column ratio (COL) into outcomes.
 
-    FT and COL are warm CPU-seconds of the search store over the column store for the chosen
-    full-text cell and column cell. Outcomes, in this order:
+    FT and COL are the warm ``measure`` (a time or ``cpu_seconds``, where both engines report it) of the
+    search store over the column store for the chosen full-text cell and column cell. Outcomes, in this order:
     ``columnar_covers_both`` (FT <= 2 and COL >= 3), ``index_wins_search`` (FT >= 3 and COL <= 2),
     ``inside_2x`` (both ratios within a factor of two either way), else ``unclassified``; null
     ratios give ``unmeasured``. Sizes are never averaged together: one row per size.
     """
-    p = warm_cpu_pairs(_reps(spark, root))
-    ratio = F.when(F.col("colstore_cpu") > 0, F.col("searchstore_cpu") / F.col("colstore_cpu"))
+    p = warm_pairs(_reps(spark, root), measure)
+    ratio = F.when(F.col("colstore") > 0, F.col("searchstore") / F.col("colstore"))
     cells = p.select("run_id", "size_gb", "query_id", "arm", ratio.alias("ratio"))
     is_ft = (F.col("query_id") == ft_query) & (F.col("arm") == ft_arm)
     is_col = (F.col("query_id") == col_query) & (F.col("arm") == col_arm)

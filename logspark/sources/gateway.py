@@ -72,6 +72,13 @@ def backend_records(lines: DataFrame) -> DataFrame:
     return rec.select("source_file", "first_line_no", "n_lines", text.alias("text"))
 
 
+def lines_before_records(lines: DataFrame) -> DataFrame:
+    """Backend lines that stand before the first record of their file and so belong to none."""
+    d = of_kind(lines, "-backend.log").select("source_file", "line_no", "line")
+    first = d.filter(F.col("line").rlike(ISO_TS + " ")).groupBy("source_file").agg(F.min("line_no").alias("first"))
+    return d.join(first, "source_file", "left").filter(F.col("first").isNull() | (F.col("line_no") < F.col("first"))).drop("first")
+
+
 def parse_backend(records: DataFrame) -> DataFrame:
     t = F.col("text")
     ok = t.rlike(BACKEND_RECORD)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,20 +46,23 @@ class RunReport:
     batches: int = 0
     input_rows: int = 0
     dropped_by_watermark: int = 0
-    progress: list = field(default_factory=list)
+    last_seen: str = ""
+
+    def add(self, query: StreamingQuery) -> None:
+        """Count the batches since the last call. A query keeps its latest hundred only, so call this often."""
+        for p in query.recentProgress:
+            if p["timestamp"] > self.last_seen:
+                self.last_seen = p["timestamp"]
+                self.batches += 1
+                self.input_rows += p["numInputRows"]
+                self.dropped_by_watermark += sum(op["numRowsDroppedByWatermark"] for op in p["stateOperators"])
 
 
 def await_run(query: StreamingQuery) -> RunReport:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
     rep = RunReport()
-    for p in query.recentProgress:
-        rep.batches += 1
-        rep.input_rows += int(p.get("numInputRows", 0) or 0)
-        for op in p.get("stateOperators", []) or []:
-            rep.dropped_by_watermark += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-        rep.progress.append(p)
+    while not query.awaitTermination(1):
+        rep.add(query)
+    rep.add(query)
     return rep
 
 
@@ -83,10 +86,12 @@ def run_until_drained(writer, checkpoint: str, idle_ms: int, interval: str = "1
     import time
 
     q = writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
+    rep = RunReport()
     try:
         # processAllAvailable() would never return: a processing-time timer makes every trigger
         # run another (empty) batch. The input is drained once a finished batch read no rows.
         while q.exception() is None:
+            rep.add(q)
             p = q.lastProgress
             if p is not None and int(p.get("numInputRows", 0) or 0) == 0 and not q.status["isDataAvailable"]:
                 break
@@ -98,6 +103,7 @@ def run_until_drained(writer, checkpoint: str, idle_ms: int, interval: str = "1
             time.sleep(0.2)
             if q.exception() is not None:
                 break
+            rep.add(q)
             p = q.lastProgress
             if p is None or p["batchId"] == last:
                 continue
@@ -109,11 +115,7 @@ def run_until_drained(writer, checkpoint: str, idle_ms: int, interval: str = "1
         q.stop()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
-    rep = RunReport()
-    for p in q.recentProgress:
-        rep.batches += 1
-        rep.input_rows += int(p.get("numInputRows", 0) or 0)
-        rep.progress.append(p)
+    rep.add(q)
     return rep
 
 

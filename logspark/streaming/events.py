@@ -25,14 +25,18 @@ def error_rollup_updates(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataF
 
 def run_error_rollup(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
                      max_files_per_trigger: int | None = None, delay: str = DEFAULT_DELAY) -> RunReport:
-    """Update-mode rollup: each micro-batch upserts the minutes it changed into the sink."""
+    """Update-mode rollup: each micro-batch upserts the minutes it changed into the sink. Each run adds its
+    counts to ``sink``/runs, with the rows dropped as too late."""
     updates = error_rollup_updates(file_stream(spark, source, schema, max_files_per_trigger), delay)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.withColumn("batch_id_", F.lit(int(batch_id))), f"{sink}/updates", batch_id)
 
     q = start_available_now(updates.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return await_run(q)
+    report = await_run(q)
+    counts = [(report.batches, report.input_rows, report.dropped_by_watermark)]
+    spark.createDataFrame(counts, "batches long, input_rows long, dropped_as_late long").coalesce(1).write.mode("append").parquet(f"{sink}/runs")
+    return report
 
 
 def current_rollup(spark: SparkSession, sink: str) -> DataFrame:

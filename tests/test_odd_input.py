@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logspark.functions.jsonx import is_strict_object
 from logspark.plans import detect, events, index
-from logspark.plans.gateway import failure_reason
+from logspark.plans.gateway import failure_reason, live_rows
 from logspark.plans.hdfs import template_id_column
 from logspark.session import run_path
 from logspark.sources.hdfs import classify_lines, parse_fields
@@ -92,3 +92,16 @@ def test_missed_incidents_have_no_delay(spark, data_root):
     rows = detect.detection_score(spark, f"{data_root}/sf0.001").collect()
     assert rows and all((r.delay_seconds is None) == (not r.found) for r in rows)
     assert all(r.delay_seconds >= 0 for r in rows if r.found)
+
+
+def test_cascade_names_the_first_app_only(spark, data_root):
+    rows = detect.detect_cascade(spark, f"{data_root}/sf0.1").collect()
+    assert [(r.root_app, r.downstream_apps) for r in rows] == [("payment-gateway", ["checkout-api", "orders-api"])]
+
+
+def test_lines_before_the_first_record_are_quarantined(spark):
+    lines = [(1, "stray"), (2, "2026-09-01T00:00:00Z a/1.1.1.1 INFO c started"), (3, "more")]
+    raw = spark.createDataFrame([("x-backend.log", *line) for line in lines], "source_file string, line_no long, line string")
+    rows, bad = live_rows(raw)
+    assert [r.body for r in rows.collect()] == ["started\nmore"]
+    assert [r.text for r in bad.collect()] == ["stray"]

@@ -1,4 +1,4 @@
-"""Outcome classes of engine CPU ratios, on made-up repetition rows written to a scratch folder."""
+"""Outcome classes of engine ratios, on made-up repetition rows written to a scratch folder."""
 
 from __future__ import annotations
 
@@ -34,6 +34,9 @@ def test_outcomes_per_size(spark):
     }
     root = tempfile.mkdtemp(prefix="outcome-")
     spark.createDataFrame(_reps(cells), SCHEMA).write.parquet(os.path.join(root, "bench_reps.parquet"))
-    got = {r.size_gb: r.outcome for r in outcome_class(spark, root).collect()}
+    got = {r.size_gb: r.outcome for r in outcome_class(spark, root, measure="cpu_seconds").collect()}
     assert got == {1: "columnar_covers_both", 2: "index_wins_search", 5: "inside_2x", 10: "unclassified",
                    20: "unmeasured"}
+    # Every wall time is 1, so by that measure the engines agree wherever both ran.
+    got = {r.size_gb: r.outcome for r in outcome_class(spark, root).collect()}
+    assert got == {1: "inside_2x", 2: "inside_2x", 5: "inside_2x", 10: "inside_2x", 20: "unmeasured"}
