@@ -35,9 +35,11 @@ def token_postings(events: DataFrame, *extra: str) -> DataFrame:
 
 def char_grams(text: Column, n: int = GRAM) -> Column:
     """Every overlapping slice of ``n`` code points; texts shorter than ``n`` give an empty array."""
-    idx = F.sequence(F.lit(1), F.char_length(text) - (n - 1))
-    grams = F.transform(idx, lambda i: F.substring(text, i, n))
-    return F.when(F.char_length(text) >= n, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+    chars = F.split(text, "")
+    grams = chars
+    for k in range(2, n + 1):  # whole arrays side by side: cutting slices out of a long text one by one takes squared time
+        grams = F.zip_with(grams, F.slice(chars, k, F.char_length(text)), lambda gram, char: F.concat(gram, char))
+    return F.when(F.char_length(text) >= n, F.array_distinct(F.array_compact(grams))).otherwise(F.array().cast("array<string>"))
 
 
 def gram_postings(events: DataFrame, *extra: str) -> DataFrame:
