@@ -30,10 +30,35 @@ ARROW_FOUND = pa.struct([
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 #: Country codes of one and two digits; all others have three.
 COUNTRY_CODE = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+#: Digits of a telephone number after the country code, by country; where they vary, from the least to the most.
+PHONE_DIGITS = {
+    "7": "220|238|248|269|354|423|501|592|673|679|960",
+    "8": "4[57]|65|216|22[23678]|232|235|350|35[67]|37[0134]|38[269]|50[2-6]|509|591|598|85[23]|96[58]|97[346]|993",
+    "9": "27|3[134]|4[018]|56|61|9[34]|212|221|233|237|244|25[0156]|26[01]|351|375|380|42[01]|966|99[24-68]",
+    "10": "7|30|58|9[018]",
+    "7,9": "46|243|353|359|381|595",
+    "8,9": "32|36|51|66|213|218|258|355|377|385|387|593|886|962|97[0-2]",
+    "8,10": "20|57|6[034]|82|234|254|880|964|977",
+    "9,10": "44|8[14]|92",
+    "10,11": "5[245]|86",
+    "6,11": "39|49",
+}
 NORTH_AMERICAN = re.compile(r"[2-9]\d\d[2-9]\d{6}")
+#: A first 0 stays one: it is a trunk or area prefix, and no other number may come to begin like one.
+ZERO_FIRST, OTHER_FIRST = re.compile(r"0\d*"), re.compile(r"[1-9]\d*")
 SOCIAL_SECURITY = re.compile(r"(?!000|666|9)\d{3}(?!00)\d\d(?!0000)\d{4}")
 
 
+#: Countries by the length of their account numbers, country and check digits included.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR", 27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
+
+
 class Feistel:
     """A keyed permutation of the numbers below any ``size``."""
 
@@ -117,15 +142,16 @@ def card(feistel: Feistel, text: str, inverse: bool) -> str | None:
 
 
 def phone(feistel: Feistel, text: str, inverse: bool) -> str | None:
-    """Telephone number: the country code stays."""
+    """Telephone number: the country code stays, and so does a (0) behind it, which is not dialled with it."""
     digits = digits_of(text)
     country = COUNTRY_CODE.match(digits)[0] if text.startswith("+") else "1" if len(digits) == 11 else ""
-    own = digits[len(country):]
+    kept = country + "0" * bool(re.match(rf"\+{country}[ .-]?\(0\)", text))
+    own = digits[len(kept):]
     american = country in ("", "1")
-    if len(digits) > 15 or len(own) < 6 or (american and not NORTH_AMERICAN.fullmatch(own)):
+    if len(country + own) > 15 or len(own) < 6 or (american and not NORTH_AMERICAN.fullmatch(own)):
         return None
-    tweak = "phone 1" if american else f"phone {country}"
-    return refill(text, country + permute_digits(feistel, own, tweak, inverse, NORTH_AMERICAN if american else None))
+    valid = NORTH_AMERICAN if american else ZERO_FIRST if own[0] == "0" else OTHER_FIRST
+    return refill(text, kept + permute_digits(feistel, own, f"phone {country or 1}", inverse, valid))
 
 
 def social_security(feistel: Feistel, text: str, inverse: bool) -> str | None:
@@ -185,15 +211,30 @@ def email(feistel: Feistel, text: str, inverse: bool) -> str | None:
     return permute_characters(feistel, own, "email", inverse) + dot + top
 
 
+def iban_pattern() -> str:
+    """An account number as long as its country's are, so that a word behind it stays out; other countries' as
+    long as it goes."""
+    known = [rf"(?:{countries})\d\d(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (rf" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+             for n, countries in IBAN_LENGTHS.items()]
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(known)}|[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,4}})?)"
+
+
+def foreign_phone_pattern() -> str:
+    """A telephone number that ends where its country's numbers can end, or else after 15 digits at most."""
+    digit = r"(?:[ .-]?\(?\d\)?)"
+    known = [rf"(?:{countries})(?:[ .-]?\(0\))?{digit}{{{n}}}" for n, countries in PHONE_DIGITS.items()]
+    return rf"\+(?!1)(?:{'|'.join(known)}|\d{digit}{{6,14}})"
+
+
 #: In this order; the first kind whose pattern and checks a place in the text passes takes it.
 KINDS = [
     Kind("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", email),
-    Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?", iban),
+    Kind("iban", iban_pattern(), iban),
     Kind("date", r"(?:\d{4}([-/.])\d\d\1\d\d|\d\d([-/.])\d\d\2\d{4})", calendar_date),
     Kind("ip", r"\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", ip_address),
     Kind("social_security", r"\d{3}-\d\d-\d{4}", social_security),
     Kind("card", r"[2-6](?:\d{12,18}|\d{3}(?:([ -])\d{4}\1\d{4}\1\d{4}|([ -])\d{6}\2\d{5}))", card),
-    Kind("phone", r"(?:\+(?!1)\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,6}|\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}"
+    Kind("phone", rf"(?:{foreign_phone_pattern()}" r"|\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}"
                   r"|(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})", phone),
 ]
 #: Values stand alone: no letter, digit or sign that would make them part of something longer.

@@ -158,6 +158,19 @@ def test_pseudonyms_keep_the_format_and_lead_back(kind, value):
     assert pseudonyms.pseudonymise(f"a {value}, b", pseudonyms.Feistel(b"other"))[0] != new
 
 
+@pytest.mark.parametrize("kind, value, behind", [
+    ("iban", "ES91 2100 0418 4502 0005 1332", "BIC CAIXESBB"), ("iban", "BE68 5390 0754 7034", "EUR 500"),
+    ("iban", "AT611904300234573201", "BIC"), ("phone", "+44 20 7946 0958", "2024"), ("phone", "+33 1 23 45 67 89", "10 rue"),
+    ("phone", "+44 (0)20 7946 0958", "2024"), ("phone", "+33 1 23 45 67 89", "+33 1 23 45 67 89")])
+def test_words_and_numbers_behind_a_value_stay_out_of_it(kind, value, behind):
+    feistel = pseudonyms.Feistel(b"key")
+    _, [alone] = pseudonyms.pseudonymise(value, feistel)
+    new, found = pseudonyms.pseudonymise(f"{value} {behind}", feistel)
+    assert found[0] == alone and alone[0] == kind and len(alone[1]) == len(value) and alone[1] != value
+    assert new == f"{alone[1]} {alone[1] if behind == value else behind}"
+    assert pseudonyms.pseudonymise(new, feistel, inverse=True)[0] == f"{value} {behind}"
+
+
 def test_values_that_fail_their_checks_stay():
     text = " | ".join(HARMLESS)
     assert pseudonyms.pseudonymise(text, pseudonyms.Feistel(b"key")) == (text, [])
