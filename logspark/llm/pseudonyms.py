@@ -44,6 +44,8 @@ PHONE_DIGITS = {
     "6,11": "39|49",
 }
 NORTH_AMERICAN = re.compile(r"[2-9]\d\d[2-9]\d{6}")
+#: Not in use, but meant as a telephone number if +1 stands before it.
+NORTH_AMERICAN_FORMAT = re.compile(r"(?![2-9]\d\d[2-9])\d{10}")
 #: A first 0 stays one: it is a trunk or area prefix, and no other number may come to begin like one.
 ZERO_FIRST, OTHER_FIRST = re.compile(r"0\d*"), re.compile(r"[1-9]\d*")
 SOCIAL_SECURITY = re.compile(r"(?!000|666|9)\d{3}(?!00)\d\d(?!0000)\d{4}")
@@ -148,9 +150,12 @@ def phone(feistel: Feistel, text: str, inverse: bool) -> str | None:
     kept = country + "0" * bool(re.match(rf"\+{country}[ .-]?\(0\)", text))
     own = digits[len(kept):]
     american = country in ("", "1")
-    if len(country + own) > 15 or len(own) < 6 or (american and not NORTH_AMERICAN.fullmatch(own)):
+    if len(country + own) > 15 or len(own) < 6:
+        return None
+    kinds = (NORTH_AMERICAN, NORTH_AMERICAN_FORMAT)[:1 + text.startswith("+")] if american else (ZERO_FIRST, OTHER_FIRST)
+    valid = next((k for k in kinds if k.fullmatch(own)), None)
+    if not valid:
         return None
-    valid = NORTH_AMERICAN if american else ZERO_FIRST if own[0] == "0" else OTHER_FIRST
     return refill(text, kept + permute_digits(feistel, own, f"phone {country or 1}", inverse, valid))
 
 

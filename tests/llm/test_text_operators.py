@@ -136,7 +136,7 @@ def test_shared_lines_match_plain_counting(spark):
 
 PERSONAL = {
     "card": ["4111 1111 1111 1111", "5500-0000-0000-0004", "378282246310005"],
-    "phone": ["+1 (743) 555-3824", "743-555-3824", "+49 170 1234567"],
+    "phone": ["+1 (743) 555-3824", "743-555-3824", "+49 170 1234567", "+1 (017) 555-7713", "+1 743 155 3824"],
     "social_security": ["123-45-6789"],
     "iban": ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"],
     "ip": ["152.143.123.131"],
