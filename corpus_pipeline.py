@@ -18,11 +18,12 @@ from logspark.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose language can be told: those without any letter go."""
+    """Documents whose language can be told: those without any letter go. All others stay, even if no
+    document has a label to learn a language from."""
     model = language.train(docs)
     found, score = free_name(docs, "found_language"), free_name(docs, "found_score")
     marked = language.predict_language(docs, model, language_col=found, score_col=score)
-    return marked.filter(F.col(found) != language.UNDETERMINED).select(docs.columns)
+    return marked.filter((F.col(found) != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}")).select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

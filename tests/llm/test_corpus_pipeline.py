@@ -33,6 +33,13 @@ def test_documents_without_letters_go(spark, root):
     assert ids(kept) == [1, 1, None] and kept.columns == docs.columns
 
 
+def test_documents_stay_without_any_language_label(spark, root):
+    rows = [(1, "the words", None, None, None, None), (2, "日本語", None, "s", 3, "f"), (None, "é", None, None, None, None),
+            (4, "12 !", None, "s", 4, "f"), (5, None, None, None, None, None), (6, "", None, "s", 0, "f")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert ids(pipeline.keep_known_languages(spark, docs, root)) == [1, 2, None]
+
+
 def test_text_length_follows_dropped_lines(spark, root):
     docs = documents(spark, [(n, f"own {n}\n{'shared ' * 8}") for n in range(6)])
     kept = pipeline.drop_shared_lines(spark, docs, root)
