@@ -22,6 +22,8 @@ LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 WORDS_COUNTED_AT_ONCE = 400_000
 WORDS_CACHED = 600_000
+#: Parts in which the keys of one language and kind are ranked before the best of all parts are.
+RANKED_PARTS = 32
 
 
 def words_of(text: str | None) -> list[str]:
@@ -101,6 +103,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rows()
 
 
+def most_frequent(counted: DataFrame, share: int) -> DataFrame:
+    """The ``share`` most frequent keys of each language and kind, ties in the order of the keys.
+
+    No task sorts all keys of a language: each part of them gives its best ``share`` at most.
+    """
+    part, rank = free_name(counted, "part"), free_name(counted, "rank")
+    best = counted.withColumn(part, F.pmod(F.xxhash64("key"), F.lit(RANKED_PARTS)))
+    for group in (["language", "kind", part], ["language", "kind"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("n"), "key"))
+        best = best.withColumn(rank, place).filter(F.col(rank) <= share).drop(rank)
+    return best.drop(part)
+
+
 def train(labelled: DataFrame, text_col: str = "text", language_col: str = "lang", longest: int = 4,
           most_entries: int = 400_000) -> LanguageModel:
     """Learn from all rows with a language; null and empty texts teach nothing.
@@ -125,10 +140,9 @@ def train(labelled: DataFrame, text_col: str = "text", language_col: str = "lang
     counted = words.select("language", F.col("word").alias("key"), "n", F.lit(0).alias("kind"))
     for n in range(1, longest + 1):
         counted = counted.unionByName(grams(n))
-    rank = F.row_number().over(Window.partitionBy("language", "kind").orderBy(F.desc("n"), "key"))
     entries: dict[tuple[int, str], dict[int, int]] = {}
     place = {name: i for i, name in enumerate(languages)}
-    for r in counted.withColumn("rank", rank).filter(F.col("rank") <= share).toArrow().to_pylist():
+    for r in most_frequent(counted, share).toArrow().to_pylist():
         entries.setdefault((r["kind"], r["key"]), {})[place[r["language"]]] = r["n"]
     return LanguageModel(languages, entries, longest)
 

@@ -232,3 +232,13 @@ def test_language_of_odd_texts(spark):
     assert language.predict_language(documents(spark, ["a"]), nothing).first().lang_pred == "und"
 
 
+def test_most_frequent_words_are_ranked_in_parts(spark):
+    rng = random.Random(5)
+    rows = [(lang, kind, f"k{n}", rng.randint(1, 9)) for lang in ("en", "de") for kind in (0, 1) for n in range(500)]
+    best = language.most_frequent(spark.createDataFrame(rows, "language string, kind int, key string, n bigint"), 40)
+    groups = defaultdict(list)
+    for row in sorted(rows, key=lambda r: (-r[3], r[2])):
+        groups[row[:2]].append(row)
+    assert sorted(map(tuple, best.collect())) == sorted(r for g in groups.values() for r in g[:40])
+    plan = best._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Window \[row_number", plan)) == 2
