@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -121,7 +122,7 @@ def train(labelled: DataFrame, text_col: str = "text", language_col: str = "lang
     """Learn from all rows with a language; null and empty texts teach nothing.
 
     The model holds ``most_entries`` words and n-grams at most, shared out evenly among the languages
-    and among words and each length of n-gram, the most frequent first.
+    and among words and each length of n-gram, the most frequent first. Each has its count in every language.
     """
     words = (labelled.filter(F.col(language_col).isNotNull()).select(language_col, text_col)
              .mapInArrow(_count_words, "language string, word string, n bigint")
@@ -138,12 +139,14 @@ def train(labelled: DataFrame, text_col: str = "text", language_col: str = "lang
                 .groupBy("language", "key").agg(F.sum("n").alias("n")).withColumn("kind", F.lit(n)))
 
     counted = words.select("language", F.col("word").alias("key"), "n", F.lit(0).alias("kind"))
-    for n in range(1, longest + 1):
-        counted = counted.unionByName(grams(n))
+    if longest:
+        counted = counted.unionByName(reduce(DataFrame.unionByName, map(grams, range(1, longest + 1))).checkpoint())
+    kept = most_frequent(counted, share).select("kind", "key").distinct()
+    found = counted.join(F.broadcast(kept), ["kind", "key"], "left_semi").select("kind", "key", "language", "n").toArrow()
     entries: dict[tuple[int, str], dict[int, int]] = {}
     place = {name: i for i, name in enumerate(languages)}
-    for r in most_frequent(counted, share).toArrow().to_pylist():
-        entries.setdefault((r["kind"], r["key"]), {})[place[r["language"]]] = r["n"]
+    for kind, key, name, n in zip(*(column.to_pylist() for column in found.columns)):
+        entries.setdefault((kind, key), {})[place[name]] = n
     return LanguageModel(languages, entries, longest)
 
 

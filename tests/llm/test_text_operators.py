@@ -6,6 +6,7 @@ import random
 import re
 from collections import defaultdict
 from datetime import date
+from math import log
 
 import pytest
 
@@ -242,3 +243,12 @@ def test_most_frequent_words_are_ranked_in_parts(spark):
     assert sorted(map(tuple, best.collect())) == sorted(r for g in groups.values() for r in g[:40])
     plan = best._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"Window \[row_number", plan)) == 2
+
+
+def test_kept_words_have_their_counts_in_every_language(spark):
+    rows = [("tea tea tea", "en"), ("tee tee tee tea tea", "de")]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), most_entries=10)
+    de, en = model.scores[model.keys[0, "tea"]]
+    assert model.languages == ["de", "en"] and (0, "tee") in model.keys
+    # Counts of tea and tee: 2 and 3 in de, 3 and 0 in en; each half a count more.
+    assert en - de == pytest.approx(log(3.5 / 4) - log(2.5 / 6), abs=1e-5)
