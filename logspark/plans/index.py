@@ -138,7 +138,9 @@ def _search(spark: SparkSession, root: str, kind: str, query: str, t0, t1, index
     files = [file.path for file in _event_files(spark, root) if file.name in names]
     events = spark.read.parquet(*files) if files else log_events(spark, root).limit(0)
     rows = events.select(*OUT).filter(in_window(F.col("timestamp"), t0, t1) & matches(kind, query))
-    return rows.withColumn("day", F.to_date("timestamp")).join(found, ["span_id", "day"], "left_semi").select(*OUT)
+    named = found.select(F.col("span_id").alias("found_id"), F.col("day").alias("found_day"))
+    same = F.col("span_id").eqNullSafe(F.col("found_id")) & F.to_date("timestamp").eqNullSafe(F.col("found_day"))
+    return rows.join(named, same, "left_semi")
 
 
 def indexed_token_search(spark: SparkSession, root: str, query: str = "qvkpa qvkpb",

@@ -64,6 +64,16 @@ def test_index_search_finds_rows_added_later(spark, event_table):
     assert len([file for file in found.inputFiles() if "log_events.parquet" in file]) == 1
 
 
+def test_index_search_finds_rows_without_id_or_time(spark, event_table):
+    root, path = event_table
+    row = spark.read.parquet(path).filter("span_id is not null").limit(1).withColumn("body", F.lit("one zznull row"))
+    schema = row.schema
+    for column in ("span_id", "timestamp"):
+        row.withColumn(column, F.lit(None).cast(schema[column].dataType)).write.mode("append").parquet(path)
+    assert index.indexed_token_search(spark, root, query="zznull").count() == 2
+    assert index.ngram_substring_search(spark, root, needle="zznull").count() == 2
+
+
 def test_digest_tells_null_from_empty_attributes(spark, event_table):
     root, path = event_table
     rows = spark.read.parquet(path).limit(1)
