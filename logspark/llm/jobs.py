@@ -1,8 +1,8 @@
 """Corpus jobs: each applies one operator with production settings to a whole stored table and returns
 a digest of its result, small enough to compare two runs or two versions row by row.
 
-Every job takes (spark, root) and reads ``{root}/{table}.parquet``. Token jobs use the tokenizer file
-``word_bpe_49k.json`` in the folder that the environment variable TOKENIZER_DIR names. Pseudonyms use the
+Every job takes (spark, root) and reads ``{root}/{table}.parquet``. Token jobs use the tokenizer files
+``word_bpe_49k.json`` and ``byte_bpe_50k.json`` in the folder that the environment variable TOKENIZER_DIR names. Pseudonyms use the
 key in PSEUDONYM_KEY, so that they agree from run to run; without it each run has a key of its own.
 """
 
@@ -15,15 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logspark.llm import decontaminate, inner_product, language, lines, packing, passages, pseudonyms, simhash
-from logspark.llm import token_files, warc
+from logspark.llm import token_counts, token_files, warc
 from logspark.session import run_path
 from logspark.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+#: Tokens that a model reads at once.
+CONTEXT_TOKENS = 512
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
@@ -105,3 +108,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
         "held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
     model = language.train(docs.filter(~F.col("held_out")))
     return language.predict_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long to be read at once."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    counted = token_counts.count_prefix_tokens(docs, tokenizer_file(BYTE_TOKENIZER))
+    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), "n_tokens",
+                          (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
