@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from ..functions import shapes as S
 from ..functions import text as T
+from ..functions.rows import row_hash
+from ..operators.ordering import exact_percentiles
 from ..operators.ranking import top_k, top_n_total
 from ..operators.timebuckets import dense_buckets, floor_time, in_window, ts_lit
 from ..session import run_path
@@ -359,6 +361,24 @@ def approx_p95_by_path(spark: SparkSession, root: str, accuracy: int = 10000) ->
         F.percentile_approx("duration_ms", 0.95, accuracy).cast("double").alias("p95_ms"))
 
 
+def latency_by_path(spark: SparkSession, root: str, end="2026-09-08 00:00:00") -> DataFrame:
+    """Exact 95th percentile of request duration per HTTP path over the hour, day and week before ``end``.
+
+    Durations are counted first, and the percentiles are found from these counts, so a path that holds half
+    of all requests is no larger a task than any other."""
+    hours = {"p95_1h": 1, "p95_24h": 24, "p95_7d": 7 * 24}
+    until = ts_lit(end)
+    since = {name: F.col("timestamp") >= until - F.make_dt_interval(hours=F.lit(n)) for name, n in hours.items()}
+    path = F.col("http.path")
+    counts = (log_events(spark, root).filter((F.col("timestamp") < until) & since["p95_7d"] & path.isNotNull() & F.col("duration_ms").isNotNull())
+              .groupBy(path.alias("http_path"), "duration_ms").agg(*[F.count_if(inside).alias(name) for name, inside in since.items()])
+              .unpivot(["http_path", "duration_ms"], list(hours), "period", "n").filter(F.col("n") > 0).checkpoint())
+    found = exact_percentiles(counts, ["http_path", "period"], "duration_ms", "n", [0.95])
+    return found.groupBy("http_path").agg(
+        F.max(F.when(F.col("period") == "p95_7d", F.col("n"))).alias("requests"),
+        *[F.max(F.when(F.col("period") == name, F.col("percentile"))).alias(name) for name in hours])
+
+
 def approx_top_tokens(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """Most frequent body tokens by number of rows holding them.
 
@@ -374,20 +394,12 @@ def approx_top_tokens(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 def dataset_digest(spark: SparkSession, root: str) -> DataFrame:
     """Order-free per-day digest: the wrapping 64-bit sum of a 64-bit hash of every row.
 
-    Map entries are sorted before hashing so equal maps hash equally; the sum is taken in
-    DECIMAL(38,0) and folded to signed 64 bits, so it never overflows.
+    Any change of a column, a nested field or a map value changes the hash. The sum is taken in DECIMAL(38,0)
+    and folded to signed 64 bits, so it never overflows.
     """
     ev = log_events(spark, root)
-    cols = []
-    for f in ev.schema.fields:
-        if f.dataType.typeName() == "map":
-            cols.append(F.array_sort(F.map_entries(F.col(f.name))).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    # The hash skips nulls, so which columns are null is hashed as well.
-    row = [F.struct(*cols), F.array(*[F.col(f.name).isNull() for f in ev.schema.fields])]
-    h = F.xxhash64(*row)
-    daily = ev.select(F.to_date("timestamp").alias("day"), F.xxhash64(F.lit(1), *row).alias("_h2"), h.alias("_h")) \
+    hashes = [row_hash(ev, seed).alias(name) for seed, name in enumerate(["_h", "_h2"])]
+    daily = ev.select(F.to_date("timestamp").alias("day"), *hashes) \
               .groupBy("day").agg(F.count("*").alias("rows"),
                                   F.countDistinct("_h", "_h2").alias("distinct_rows"),
                                   F.sum(F.col("_h").cast("decimal(38,0)")).alias("_s"))
@@ -565,3 +577,12 @@ EXACT_DISTINCT_TRACES = """
 select app, cast(timestamp as date) as day, count(distinct trace_id) as traces, count(*) as rows
 from log_events where trace_id is not null and trace_id <> '' group by all
 """
+LATENCY_BY_PATH_SQL = """
+with e as (select http.path as http_path, duration_ms, timestamp '2026-09-08' - timestamp as age from log_events
+           where http.path is not null and duration_ms is not null)
+select http_path, count(*) as requests,
+       quantile_cont(duration_ms, 0.95) filter (where age <= interval 1 hour) as p95_1h,
+       quantile_cont(duration_ms, 0.95) filter (where age <= interval 24 hours) as p95_24h,
+       quantile_cont(duration_ms, 0.95) as p95_7d
+from e where age > interval 0 hours and age <= interval 168 hours group by http_path
+"""

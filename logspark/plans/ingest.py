@@ -54,12 +54,16 @@ def ingest_loss_dup(spark: SparkSession, root: str) -> DataFrame:
                     F.greatest(F.lit(0), F.col("lines_acked") - distinct).cast("long").alias("acked_but_lost"))
 
 
-def canary_latency(spark: SparkSession, root: str) -> DataFrame:
+def canary_delays(rows: DataFrame) -> DataFrame:
     """Canary rows with ``latency_ms`` (null when the emit time word is missing or not an integer)."""
     word = F.split_part(F.col("body"), F.lit(" "), F.lit(2))
     emit = F.when(word.rlike("^[+-]?[0-9]+$"), word.try_cast("long"))
     lat = F.unix_millis("ingested_at") - emit
-    return _rows(spark, root).filter(is_canary()).select("run_id", "arm", lat.alias("latency_ms"))
+    return rows.filter(is_canary()).select("run_id", "arm", lat.alias("latency_ms"))
+
+
+def canary_latency(spark: SparkSession, root: str) -> DataFrame:
+    return canary_delays(_rows(spark, root))
 
 
 def visible_latency(spark: SparkSession, root: str) -> DataFrame:

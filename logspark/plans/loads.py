@@ -3,6 +3,7 @@ event store whose incomplete days are loaded again."""
 
 from __future__ import annotations
 
+import datetime
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from .. import storage
 from ..functions import jsonx as J
 from ..session import run_path
 from ..sources.contract import CONTRACT_KEYS, INT_KEYS, col_name, contract_stream, parse_time, with_checks
-from ..sources.events import FLAT_COLUMNS
+from ..sources.events import FLAT_COLUMNS, log_events
 from .tables import write_event_table
 
 EVENT_JSON = """timestamp timestamp, cluster string, namespace string, app string, pod string, container string,
@@ -91,24 +92,43 @@ def contract_event_load(spark: SparkSession, root: str, store: str | None = None
 # ---- a store of whole days ------------------------------------------------------------------
 
 def day_versions(spark: SparkSession, store: str) -> DataFrame:
-    """The latest load of each stored day and the folder that holds it."""
-    latest = F.max(F.struct("load", "folder")).alias("v")
-    return spark.read.parquet(f"{store}/days").groupBy("day").agg(latest).select("day", "v.load", "v.folder")
+    """The latest load of each stored day, its number of rows and the folder that holds it."""
+    latest = F.max(F.struct("load", "folder", "rows")).alias("v")
+    return (spark.read.parquet(f"{store}/days").groupBy("day").agg(latest).select("day", "v.load", "v.folder", "v.rows")
+            .filter(F.col("folder").isNotNull()))
 
 
-def write_days(events: DataFrame, store: str) -> None:
-    """Write every day of ``events`` as a new version of that day.
+def write_days(events: DataFrame, store: str, drop_before: datetime.date | None = None) -> None:
+    """Write every day of ``events`` as a new version of that day, and drop the stored days before ``drop_before``.
 
     Each load has a folder of its own. The list of days is written last, so a load that fails part-way is
-    never seen, and files of other days and older versions stay untouched."""
+    never seen, and files of other days and older versions stay untouched. A dropped day leaves the list alone:
+    whoever read the list before still finds all files."""
     spark = events.sparkSession
-    last = day_versions(spark, store).agg(F.max("load")).first()[0] if storage.exists(spark, f"{store}/days") else None
+    stored = day_versions(spark, store) if storage.exists(spark, f"{store}/days") else None
+    last = spark.read.parquet(f"{store}/days").agg(F.max("load")).first()[0] if stored else None
     load = (last or 0) + 1
     folder = f"load={load}-{uuid.uuid4().hex}"
     dated = events.withColumn("day", F.to_date("timestamp"))
     storage.write_partitioned(dated, f"{store}/events/{folder}", "day", ["timestamp", "span_id"])
-    days = spark.read.schema(dated.schema).parquet(f"{store}/events/{folder}").select("day").distinct()
-    days.select("day", F.lit(load).alias("load"), F.lit(folder).alias("folder")).coalesce(1).write.mode("append").parquet(f"{store}/days")
+    days = spark.read.schema(dated.schema).parquet(f"{store}/events/{folder}").groupBy("day").agg(F.count("*").alias("rows"))
+    listed = days.select("day", F.lit(load).alias("load"), F.lit(folder).alias("folder"), "rows")
+    if stored and drop_before:
+        expired = stored.filter(F.col("day") < F.lit(drop_before)).join(days, "day", "left_anti")
+        listed = listed.unionByName(expired.select("day", F.lit(load).alias("load"), F.lit(None).cast("string").alias("folder"), "rows"))
+    listed.coalesce(1).write.mode("append").parquet(f"{store}/days")
+
+
+def unlisted_folders(spark: SparkSession, store: str, older_than: datetime.timedelta) -> list[str]:
+    """Folders of days that the list no longer names and whose files are older than ``older_than``. Remove them once no
+    reader can still be using them; this library leaves that to you."""
+    named = {f"{v.folder}/day={v.day}" for v in day_versions(spark, store).collect()}
+    before = (datetime.datetime.now() - older_than).timestamp() * 1000
+    newest: dict[str, int] = {}
+    for file in storage.table_files(spark, f"{store}/events"):
+        folder = file.path.rpartition("/")[0]
+        newest[folder] = max(newest.get(folder, 0), file.changed)
+    return sorted(f for f, changed in newest.items() if changed < before and "/".join(f.split("/")[-2:]) not in named)
 
 
 def read_days(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
@@ -139,3 +159,41 @@ def finish_load(events: DataFrame, store: str) -> DataFrame:
     if stale:
         write_days(events.filter(F.to_date("timestamp").isin(stale)), store)
     return before.join(per_day(read_days(spark, store, events.schema), "stored"), "day", "left")
+
+
+def load_history(spark: SparkSession, store: str) -> DataFrame:
+    """What each load of a store of single days did: its day, the rows it ``added`` and ``dropped``, and the rows and the
+    oldest day ``stored`` after it."""
+    changes = spark.read.parquet(f"{store}/days")
+    stored = changes.filter(F.col("folder").isNotNull())
+    ended = changes.groupBy("day", F.col("load").alias("until")).agg(F.first("day").alias("ended_day"))
+    lives = (stored.join(ended, (ended["day"] == stored["day"]) & (F.col("until") > F.col("load")), "left")
+             .groupBy(stored["day"], "load", "rows").agg(F.min("until").alias("until")))
+    loads = stored.select(F.col("day").alias("loaded"), F.col("load").alias("number"), F.col("rows").alias("added"))
+    alive = (F.col("load") <= F.col("number")) & F.coalesce(F.col("until") > F.col("number"), F.lit(True))
+    dropped = changes.filter(F.col("folder").isNull()).groupBy(F.col("load").alias("number")).agg(F.sum("rows").alias("dropped"))
+    return (loads.join(lives, alive).groupBy("loaded", "number", "added").agg(F.sum("rows").alias("stored"), F.min("day").alias("oldest"))
+            .join(dropped, "number", "left").select(F.col("loaded").alias("day"), "added", F.coalesce("dropped", F.lit(0)).alias("dropped"), "stored", "oldest"))
+
+
+def load_day(events: DataFrame, day: datetime.date, store: str, keep_days: int) -> None:
+    """Add one day to a store and drop the days that are ``keep_days`` or more days older. Nothing happens if the store
+    already holds that day with as many rows."""
+    spark = events.sparkSession
+    start = F.lit(day).cast("timestamp")
+    rows = events.filter((F.col("timestamp") >= start) & (F.col("timestamp") < start + F.expr("INTERVAL 1 DAY")))
+    if storage.exists(spark, f"{store}/days"):
+        stored = day_versions(spark, store).filter(F.col("day") == F.lit(day)).first()
+        if stored and stored["rows"] == rows.count():
+            return
+    write_days(rows, store, day - datetime.timedelta(days=keep_days - 1))
+
+
+def rolling_retention(spark: SparkSession, root: str, keep_days: int = 3, store: str | None = None) -> DataFrame:
+    """Load the event table day by day into a store that keeps ``keep_days`` days, and report each load."""
+    events = log_events(spark, root)
+    store = store or run_path(spark, "rolling_retention")
+    days = events.select(F.to_date("timestamp").alias("day")).distinct().orderBy("day").collect()
+    for row in days:
+        load_day(events, row.day, store, keep_days)
+    return load_history(spark, store)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 
 from pyspark.sql import functions as F
@@ -67,6 +68,25 @@ def test_only_days_that_differ_are_loaded_again(spark):
     assert {r.action for r in loads.finish_load(events, store).collect()} == {"kept"}
 
 
+def test_days_expire_without_disturbing_readers(spark):
+    events = spark.sql("""SELECT cast(t AS timestamp) AS timestamp, s AS span_id FROM VALUES ('2026-09-01 01:00:00', 'a'),
+        ('2026-09-02 02:00:00', 'b'), ('2026-09-02 03:00:00', 'b'), ('2026-09-05 01:00:00', 'c') AS v(t, s)""")
+    store = run_path(spark, "retention")
+    days = [datetime.date(2026, 9, d) for d in (1, 2, 5)]
+    for day in days[:2]:
+        loads.load_day(events, day, store, keep_days=3)
+    reader = loads.read_days(spark, store, events.schema)
+    for _ in range(2):  # a repeated load changes nothing
+        loads.load_day(events, days[2], store, keep_days=3)
+    assert sorted(r.span_id for r in reader.collect()) == ["a", "b", "b"]
+    assert [r.span_id for r in loads.read_days(spark, store, events.schema).collect()] == ["c"]
+    history = [tuple(r) for r in loads.load_history(spark, store).orderBy("day").collect()]
+    assert history == [(days[0], 1, 0, 1, days[0]), (days[1], 2, 0, 3, days[0]), (days[2], 1, 3, 1, days[2])]
+    hour, none = datetime.timedelta(hours=1), datetime.timedelta(0)
+    assert loads.unlisted_folders(spark, store, hour) == []
+    assert [f.rpartition("=")[2] for f in loads.unlisted_folders(spark, store, none)] == ["2026-09-01", "2026-09-02"]
+
+
 def test_an_empty_table_leaves_an_empty_store(spark):
     events = spark.createDataFrame([], "timestamp timestamp, span_id string")
     store = run_path(spark, "days")
