@@ -5,12 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from .. import storage
 from ..sources.events import is_error, is_rejected, level_norm
 from .common import (DEFAULT_DELAY, RunReport, after_watermark, await_run, counted, file_stream,
                      is_heartbeat, read_batches, start_available_now, write_batch)
+from .upserts import KeyedTable
 
 ROLLUP_KEY = ["minute", "cluster", "namespace", "app"]
 
@@ -23,16 +24,19 @@ def error_rollup_updates(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataF
             .select(F.col("window.start").alias("minute"), "cluster", "namespace", "app", "errors")
 
 
+def rollup_table(spark: SparkSession, sink: str) -> KeyedTable:
+    schema = StructType([StructField("minute", TimestampType()), *[StructField(c, StringType()) for c in ROLLUP_KEY[1:]],
+                         StructField("errors", LongType())])
+    return KeyedTable(spark, f"{sink}/rollup", schema, ROLLUP_KEY)
+
+
 def run_error_rollup(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
                      max_files_per_trigger: int | None = None, delay: str = DEFAULT_DELAY) -> RunReport:
-    """Update-mode rollup: each micro-batch upserts the minutes it changed into the sink. Each run adds its
-    counts to ``sink``/runs, with the rows dropped as too late."""
+    """Update-mode rollup: each micro-batch upserts the minutes it changed into the rollup table. Each run adds
+    its counts to ``sink``/runs, with the rows dropped as too late."""
     updates = error_rollup_updates(file_stream(spark, source, schema, max_files_per_trigger), delay)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("batch_id_", F.lit(int(batch_id))), f"{sink}/updates", batch_id)
-
-    q = start_available_now(updates.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    table = rollup_table(spark, sink)
+    q = start_available_now(updates.writeStream.outputMode("update").foreachBatch(table.upsert), checkpoint)
     report = await_run(q)
     counts = [(report.batches, report.input_rows, report.dropped_by_watermark)]
     spark.createDataFrame(counts, "batches long, input_rows long, dropped_as_late long").coalesce(1).write.mode("append").parquet(f"{sink}/runs")
@@ -40,9 +44,8 @@ def run_error_rollup(spark: SparkSession, source: str, schema: StructType, sink:
 
 
 def current_rollup(spark: SparkSession, sink: str) -> DataFrame:
-    """The rollup as of the last committed batch: the latest upsert of every key wins."""
-    u = read_batches(spark, f"{sink}/updates")
-    return u.groupBy(*ROLLUP_KEY).agg(F.max_by("errors", "batch_id_").alias("errors"))
+    """The rollup as of the last published batch."""
+    return rollup_table(spark, sink).read()
 
 
 def sliding_error_rates(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
