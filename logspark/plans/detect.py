@@ -305,41 +305,50 @@ def detect_cascade(spark: SparkSession, root: str, factor: float = 50.0, min_err
         F.countDistinct("trace_id").alias("shared_traces")).orderBy(F.col("shared_traces").desc(), "minute")
 
 
-def detection_score(spark: SparkSession, root: str) -> DataFrame:
-    """Score the detectors against the labelled incidents: one row per incident with the detector
-    for its kind, found or missed, delay from onset until the first detection was known, and false
-    positives (detections of that detector for the app outside any incident).
-
-    A detection is known when the time it looks at has passed: the minute, hour or window, or the
-    least gap that counts as silence. It finds an incident if it is known after the onset and looks at
-    a time before the end. Missed incidents have no delay and don't enter the median."""
-    inc = read_table(spark, root, "incidents")
-
+def detections(spark: SparkSession, root: str) -> DataFrame:
+    """What the detector for each kind of incident finds: ``kind``, ``app`` (null if it doesn't tell), the time it looks
+    at (``since``) and the time at which it is known (``at``)."""
     def seen(found: DataFrame, kind: str, since: str, seconds, app=F.col("app")) -> DataFrame:
         known = F.timestamp_micros(F.unix_micros(since) + F.lit(seconds).cast("long") * 1_000_000)
         return found.select(F.lit(kind).alias("kind"), app.alias("app"), F.col(since).alias("since"), known.alias("at"))
 
-    det = (seen(error_burst_baseline(spark, root), "cascade", "minute", 60)
-           .unionByName(seen(detect_pod_outlier(spark, root), "pod_outlier", "hour", 3600))
-           .unionByName(seen(detect_silence(spark, root), "silence", "gap_start", 4 * 3600))
-           .unionByName(seen(detect_novel_shapes(spark, root), "novel_shape", "first_seen", 0, F.lit(None).cast("string")))
-           .unionByName(seen(detect_latency_shift(spark, root), "latency", "hour", 3600))
-           .unionByName(seen(rule_firings(spark, root).filter(F.col("kind") == "ratio"), "ratio_drift", "window_start",
-                             F.col("window_seconds"))))
-    d = det.alias("d")
-    i = inc.alias("i")
-    match = (F.col("d.kind") == F.col("i.kind")) & (F.col("d.app").isNull() | (F.col("d.app") == F.col("i.app"))) \
-        & (F.col("d.at") >= F.col("i.onset")) & (F.col("d.since") < F.col("i.ends"))
-    j = i.join(d, match, "left").groupBy("i.incident_id", "i.kind", "i.app", "i.onset").agg(
-        F.min("d.at").alias("first_detection"), F.count("d.at").alias("detections"))
+    return (seen(error_burst_baseline(spark, root), "cascade", "minute", 60)
+            .unionByName(seen(detect_pod_outlier(spark, root), "pod_outlier", "hour", 3600))
+            .unionByName(seen(detect_silence(spark, root), "silence", "gap_start", 4 * 3600))
+            .unionByName(seen(detect_novel_shapes(spark, root), "novel_shape", "first_seen", 0, F.lit(None).cast("string")))
+            .unionByName(seen(detect_latency_shift(spark, root), "latency", "hour", 3600))
+            .unionByName(seen(rule_firings(spark, root).filter(F.col("kind") == "ratio"), "ratio_drift", "window_start",
+                              F.col("window_seconds"))))
+
+
+def score_detections(found: DataFrame, incidents: DataFrame) -> DataFrame:
+    """One row per incident: found or missed, the delay from onset until the first detection of its kind was known, and
+    false positives: detections of its kind for its app, or for no app, at a time outside all incidents of that app.
+
+    A detection is known when the time it looks at has passed: the minute, hour or window, or the least gap that counts
+    as silence. It finds an incident if it is known after the onset and looks at a time before the end. Missed incidents
+    have no delay and don't enter the median."""
+    def during(d: str, i: str) -> Column:
+        same_app = F.col(f"{d}.app").isNull() | (F.col(f"{d}.app") == F.col(f"{i}.app"))
+        return same_app & (F.col(f"{d}.at") >= F.col(f"{i}.onset")) & (F.col(f"{d}.since") < F.col(f"{i}.ends"))
+
+    same_kind = F.col("d.kind") == F.col("i.kind")
+    hits = incidents.alias("i").join(found.alias("d"), same_kind & during("d", "i"), "left").groupBy(
+        "i.incident_id", "i.kind", "i.app", "i.onset").agg(F.min("d.at").alias("first_detection"))
+    outside = found.alias("d").join(F.broadcast(incidents.alias("i")), during("d", "i"), "left_anti") \
+        .groupBy(F.col("kind").alias("of_kind"), F.col("app").alias("of_app")).agg(F.count("*").alias("n"))
+    concerns = (F.col("kind") == F.col("of_kind")) & (F.col("of_app").isNull() | (F.col("of_app") == F.col("app")))
     delay = (F.unix_micros("first_detection") - F.unix_micros("onset")) / F.lit(1e6)
-    per_kind = det.groupBy("kind").agg(F.count("*").alias("all_detections"))
-    out = j.join(per_kind, "kind", "left").select(
-        "incident_id", "kind", "app", F.col("first_detection").isNotNull().alias("found"),
-        delay.alias("delay_seconds"),
-        (F.coalesce(F.col("all_detections"), F.lit(0)) - F.col("detections")).alias("false_positives"))
-    return out.withColumn("median_delay_seconds",
-                          F.percentile("delay_seconds", 0.5).over(Window.partitionBy()))
+    scored = hits.join(outside, concerns, "left").groupBy("incident_id", "kind", "app", "onset", "first_detection").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("false_positives"))
+    return (scored.select("incident_id", "kind", "app", F.col("first_detection").isNotNull().alias("found"),
+                          delay.alias("delay_seconds"), "false_positives")
+            .withColumn("median_delay_seconds", F.percentile("delay_seconds", 0.5).over(Window.partitionBy())))
+
+
+def detection_score(spark: SparkSession, root: str) -> DataFrame:
+    """Score all detectors against the labelled incidents."""
+    return score_detections(detections(spark, root), read_table(spark, root, "incidents"))
 
 
 def investigate_incident(spark: SparkSession, root: str, t0=None, t1=None, k_pods: int = 5,

@@ -114,11 +114,33 @@ def write_days(events: DataFrame, store: str, drop_before: datetime.date | None
     days = spark.read.schema(dated.schema).parquet(f"{store}/events/{folder}").groupBy("day").agg(F.count("*").alias("rows"))
     listed = days.select("day", F.lit(load).alias("load"), F.lit(folder).alias("folder"), "rows")
     if stored and drop_before:
-        expired = stored.filter(F.col("day") < F.lit(drop_before)).join(days, "day", "left_anti")
-        listed = listed.unionByName(expired.select("day", F.lit(load).alias("load"), F.lit(None).cast("string").alias("folder"), "rows"))
+        listed = listed.unionByName(_dropped(stored.join(days, "day", "left_anti"), drop_before, load))
     listed.coalesce(1).write.mode("append").parquet(f"{store}/days")
 
 
+def _dropped(stored: DataFrame, before: datetime.date, load: int) -> DataFrame:
+    """Entries without a folder for the stored days before a date."""
+    return stored.filter(F.col("day") < F.lit(before)).select(
+        "day", F.lit(load).alias("load"), F.lit(None).cast("string").alias("folder"), "rows")
+
+
+def drop_days(spark: SparkSession, store: str, before: datetime.date) -> None:
+    """Take the days before a date out of the store. Only the list of days is written."""
+    stored = day_versions(spark, store)
+    load = (spark.read.parquet(f"{store}/days").agg(F.max("load")).first()[0] or 0) + 1
+    _dropped(stored, before, load).coalesce(1).write.mode("append").parquet(f"{store}/days")
+
+
+def retention_drop_days(spark: SparkSession, root: str, cutoff: str = "2026-09-04", store: str | None = None) -> DataFrame:
+    """Drop all days before ``cutoff`` from the day store at ``store`` and count what remains per day. Without a store
+    one is written from the event table first."""
+    if store is None:
+        store = run_path(spark, "retention")
+        write_days(log_events(spark, root), store)
+    drop_days(spark, store, datetime.date.fromisoformat(cutoff))
+    return day_versions(spark, store).select("day", "rows")
+
+
 def unlisted_folders(spark: SparkSession, store: str, older_than: datetime.timedelta) -> list[str]:
     """Folders of days that the list no longer names and whose files are older than ``older_than``. Remove them once no
     reader can still be using them; this library leaves that to you."""
@@ -197,3 +219,9 @@ def rolling_retention(spark: SparkSession, root: str, keep_days: int = 3, store:
     for row in days:
         load_day(events, row.day, store, keep_days)
     return load_history(spark, store)
+
+
+RETENTION_DROP_DAYS_SQL = """
+select cast(timestamp as date) as day, count(*) as rows from log_events
+where cast(timestamp as date) >= date '2026-09-04' group by 1
+"""

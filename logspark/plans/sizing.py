@@ -106,17 +106,16 @@ def tier_crossover(spark: SparkSession, root: str, targets_ms: tuple = (200, 100
 
 
 def storage_bytes_per_gb(spark: SparkSession, root: str) -> DataFrame:
-    """Stored bytes per GB of raw JSON events: the body, the other columns and the token posting table, each
-    written as Parquet on its own and measured, and what the whole table takes beyond its parts."""
+    """Stored bytes per GB of raw JSON events: the body and the other columns of the event table, the rest of its
+    files (their footers and filters), and the token posting table."""
     events = log_events(spark, root)
-    layouts = {"body": events.select("body"), "columns": events.drop("body"), "table": events,
-               "index": token_postings(events.select("timestamp", "span_id", "body"))}
-    sizes = {}
-    for name, layout in layouts.items():
-        path = run_path(spark, f"layout_{name}")
-        layout.write.parquet(path)
-        sizes[name] = sum(file.size for file in storage.table_files(spark, path))
-    sizes["remainder"] = sizes.pop("table") - sizes["body"] - sizes["columns"]
+    table, index = run_path(spark, "layout_table"), run_path(spark, "layout_index")
+    events.write.parquet(table)
+    token_postings(events.select("timestamp", "span_id", "body")).write.parquet(index)
+    columns = {row["column"]: row["bytes"] for row in storage.column_sizes(spark, table).collect()}
+    total, indexed = (sum(file.size for file in storage.table_files(spark, path)) for path in (table, index))
+    body = columns.pop("body", 0)
+    sizes = {"body": body, "columns": sum(columns.values()), "remainder": total - body - sum(columns.values()), "index": indexed}
     raw = events.agg(F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("raw_bytes"))
     parts = F.explode(F.array(*[F.struct(F.lit(k).alias("part"), F.lit(v).cast("bigint").alias("stored_bytes")) for k, v in sizes.items()]))
     return raw.select("raw_bytes", parts.alias("p")).select(

@@ -1,4 +1,4 @@
-"""Jobs that persist tables: the flat event table, the error rollup and retention by whole days."""
+"""Jobs that persist tables: the flat event table, the error rollup and tables derived from them."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from .. import storage
 from ..functions import text as T
 from ..operators.timebuckets import in_window
 from ..session import run_path
-from ..sources.events import flatten_events, is_error, log_events
+from ..sources.events import FLAT_COLUMNS, flatten_events, is_error, log_events
 
 EVENT_TABLE_SORT = ["cluster", "namespace", "app", "timestamp"]
 
@@ -28,13 +28,19 @@ def write_event_table(df: DataFrame, path: str) -> None:
 def corpus_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load raw events into the flat day-partitioned table and return the stored table.
 
-    ``out`` must not exist yet; by default each run writes a table of its own.
+    Loading to the same ``out`` again replaces the table at once, when the new one is complete. By default each run
+    writes a table of its own. ``read_event_table`` reads it again.
     """
     path = out or run_path(spark, "event_table")
-    write_event_table(log_events(spark, root), path)
-    return spark.read.parquet(path).select("timestamp", "day", "cluster", "namespace", "app", "pod", "container",
-                                           "host_name", "level", "trace_id", "span_id", "http_method", "http_path",
-                                           "http_status", "duration_ms", "attributes", "status", "body")
+    version = storage.new_version(path)
+    write_event_table(log_events(spark, root), version)
+    storage.publish_version(spark, path, version)
+    return read_event_table(spark, path)
+
+
+def read_event_table(spark: SparkSession, path: str) -> DataFrame:
+    """The event table that ``corpus_load`` wrote last."""
+    return spark.read.parquet(storage.published_version(spark, path)).select(*FLAT_COLUMNS)
 
 
 def errors_rollup(df: DataFrame) -> DataFrame:
@@ -51,21 +57,6 @@ def errors_rollup_build(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(path).select("minute", "cluster", "namespace", "app", "errors")
 
 
-def retention_drop_days(spark: SparkSession, root: str, cutoff: str = "2026-09-04",
-                        out: str | None = None) -> DataFrame:
-    """Write the day-partitioned event table, then drop every whole day before ``cutoff``.
-
-    Days are removed as partition folders (never row deletes); the report counts what remains.
-    """
-    path = out or run_path(spark, "retention_event_table")
-    write_event_table(log_events(spark, root), path)
-    for name in storage.list_dirs(spark, path):
-        if name.startswith("day=") and name[4:] < cutoff:
-            storage.delete_own(spark, f"{path}/{name}")
-    stored = spark.read.parquet(path)
-    return stored.groupBy("day").agg(F.count("*").alias("rows"))
-
-
 def multiline_roundtrip(spark: SparkSession, root: str, min_newlines: int = 19,
                         out: str | None = None) -> DataFrame:
     """Load the event table, read it back, and compare every stack body byte for byte.
@@ -170,10 +161,6 @@ ERRORS_ROLLUP_BUILD_SQL = """
 select date_trunc('minute', timestamp) as minute, cluster, namespace, app, count(*) as errors
 from log_events where lower(trim(level)) = 'error' group by all
 """
-RETENTION_DROP_DAYS_SQL = """
-select cast(timestamp as date) as day, count(*) as rows from log_events
-where cast(timestamp as date) >= date '2026-09-04' group by 1
-"""
 MULTILINE_ROUNDTRIP_SQL = """
 select count(*) as stacks, count(*) as equal,
        min(length(body) - length(replace(body, chr(10), ''))) as min_newlines

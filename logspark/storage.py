@@ -4,6 +4,7 @@ so they work the same on local disk, HDFS or an object store)."""
 from __future__ import annotations
 
 import re
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +40,9 @@ class TableFile(NamedTuple):
 
 
 SCHEME = "^[^:/]+:/+"
+#: Compressed input of a task that sorts and writes a part of a table.
+BYTES_PER_TASK = 128 * 2 ** 20
+FOOTERS_PER_TASK = 200
 
 
 def table_files(spark: SparkSession, path: str) -> list[TableFile]:
@@ -64,6 +68,53 @@ def delete_own(spark: SparkSession, path: str) -> bool:
     return bool(fs.delete(p, True))
 
 
+def new_version(path: str) -> str:
+    """A folder for the next version of the table at ``path``; readers see it once it is published."""
+    return f"{path}/versions/{uuid.uuid4().hex}"
+
+
+def publish_version(spark: SparkSession, path: str, version: str) -> None:
+    """Make ``version`` the table at ``path``. Earlier versions stay for whoever still reads them."""
+    latest = spark.read.parquet(f"{path}/published").agg(F.max("number")).first()[0] if exists(spark, f"{path}/published") else 0
+    (spark.createDataFrame([(latest + 1, version.rpartition("/")[2])], "number long, folder string")
+     .coalesce(1).write.mode("append").parquet(f"{path}/published"))
+
+
+def published_version(spark: SparkSession, path: str) -> str:
+    """The folder of the version that counts."""
+    latest = spark.read.parquet(f"{path}/published").agg(F.max_by("folder", "number")).first()[0]
+    return f"{path}/versions/{latest}"
+
+
+def column_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """Stored bytes of each top-level column of a Parquet table, added up from the footers of its files."""
+    import pyarrow as pa
+    from pyarrow import fs
+    from pyarrow import parquet as pq
+
+    files = [(re.sub("^file:/+", "/", file.path),) for file in table_files(spark, path)]
+
+    def read_footers(batches):
+        for batch in batches:
+            for location in batch.column(0).to_pylist():
+                system, name = fs.FileSystem.from_uri(location)
+                footer = pq.read_metadata(name, filesystem=system)
+                chunks = [footer.row_group(g).column(c) for g in range(footer.num_row_groups) for c in range(footer.num_columns)]
+                yield pa.RecordBatch.from_pydict({"column": [c.path_in_schema.partition(".")[0] for c in chunks],
+                                                  "bytes": [c.total_compressed_size for c in chunks]})
+
+    listed = spark.createDataFrame(files, "path string").repartition(max(1, len(files) // FOOTERS_PER_TASK))
+    return listed.mapInArrow(read_footers, "column string, bytes bigint").groupBy("column").agg(F.sum("bytes").alias("bytes"))
+
+
+def task_count(df: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> int:
+    """Tasks for writing ``df``, by the size of the files that it comes from."""
+    spark, read = df.sparkSession, df.inputFiles()
+    names, folders = {re.sub(SCHEME, "", file) for file in read}, {file.rpartition("/")[0] for file in read}
+    size = sum(file.size for folder in folders for file in table_files(spark, folder) if file.name in names)
+    return max(spark.sparkContext.defaultParallelism, size // bytes_per_task)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str, sort_cols: list[str],
                       max_records_per_file: int = 5_000_000, n_partitions: int | None = None,
                       options: dict | None = None) -> None:
@@ -71,7 +122,7 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, sort_cols: l
     per partition value. Files inside a folder are ordered ranges, so min/max statistics of the
     sort columns prune row groups; a hot key is split across tasks by the later sort columns."""
     keys = [partition_col, *sort_cols]
-    n = n_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = n_partitions or task_count(df)
     out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     w = out.write.option("maxRecordsPerFile", max_records_per_file)
     for k, v in (options or {}).items():

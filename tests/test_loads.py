@@ -103,3 +103,11 @@ def test_window_sums_equal_direct_counts(spark, data_root):
     assert row.events == events.count() > 0
     assert row.phrase == events.filter(F.col("body").contains("connection refused")).count()
     assert tables.window_tally(manifest, "2030-01-01 00:00:00").first().events == 0
+
+
+def test_loading_again_replaces_the_table(spark, data_root):
+    out = run_path(spark, "corpus")
+    first = tables.corpus_load(spark, f"{data_root}/odd", out)
+    count = first.count()
+    second = tables.corpus_load(spark, f"{data_root}/sf0.001", out)
+    assert tables.read_event_table(spark, out).count() == second.count() < count == first.count()

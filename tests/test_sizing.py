@@ -56,6 +56,6 @@ def test_cheapest_engine_in_time(spark, root):
 
 def test_jobs_over_stored_tables(spark, data_root):
     parts = {r.part: r.stored_bytes for r in sizing.storage_bytes_per_gb(spark, f"{data_root}/sf0.001").collect()}
-    assert set(parts) == {"body", "columns", "index", "remainder"} and min(parts["body"], parts["columns"], parts["index"]) > 0
+    assert set(parts) == {"body", "columns", "index", "remainder"} and min(parts.values()) > 0
     rows = sizing.segment_reconcile(spark, f"{data_root}/sf0.01").collect()
     assert sum(r.accepted_events for r in rows) > 0.5 * sum(r.scheduled_events for r in rows)
