@@ -17,13 +17,21 @@ from logspark.session import run_path
 from logspark.sources.tables import read_table
 
 
+#: A language must be likelier than all others together.
+LEAST_LANGUAGE_SCORE = 0.5
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose language can be told: those without any letter go. All others stay, even if no
-    document has a label to learn a language from."""
-    model = language.train(docs)
+    """Documents whose language can be told from those of labelled documents, with this language where the label is
+    missing. Texts without letters go, and so do texts that fit several languages alike, such as those in a script that
+    no labelled document has. Without any label all texts with letters stay."""
+    written = docs.filter(F.col("text").rlike(r"\p{L}"))
+    if docs.filter(F.col("lang").isNotNull()).isEmpty():
+        return written
     found, score = free_name(docs, "found_language"), free_name(docs, "found_score")
-    marked = language.predict_language(docs, model, language_col=found, score_col=score)
-    return marked.filter((F.col(found) != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}")).select(docs.columns)
+    marked = language.predict_language(written, language.train(docs), language_col=found, score_col=score)
+    told = marked.filter(F.col(score) > LEAST_LANGUAGE_SCORE)
+    return told.withColumn("lang", F.coalesce("lang", found)).select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
