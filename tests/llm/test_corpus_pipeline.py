@@ -33,6 +33,14 @@ def test_documents_without_letters_go(spark, root):
     assert ids(kept) == [1, 1, None] and kept.columns == docs.columns
 
 
+def test_documents_in_no_known_language_go(spark, root):
+    rows = [(1, "the words of the text", "en"), (2, "die Wörter von dem Text", "de"), (3, "日本語のテキスト", None), (4, "the text", None),
+            (5, "dem Wörter", None)]
+    docs = spark.createDataFrame([(i, t, lang, "s", len(t), "f") for i, t, lang in rows], SCHEMA)
+    kept = pipeline.keep_known_languages(spark, docs, root)
+    assert {r.doc_id: r.lang for r in kept.collect()} == {1: "en", 2: "de", 4: "en", 5: "de"}
+
+
 def test_documents_stay_without_any_language_label(spark, root):
     rows = [(1, "the words", None, None, None, None), (2, "日本語", None, "s", 3, "f"), (None, "é", None, None, None, None),
             (4, "12 !", None, "s", 4, "f"), (5, None, None, None, None, None), (6, "", None, "s", 0, "f")]
