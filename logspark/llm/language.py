@@ -167,5 +167,6 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
             yield pa.array([{"language": a, "score": b} for a, b in found], kind)
 
     found = free_name(docs, "found")
-    return (docs.withColumn(found, predict(text_col))
+    once = predict.asNondeterministic()  # or a filter on the result would predict each text a second time
+    return (docs.withColumn(found, once(text_col))
             .withColumns({language_col: F.col(f"{found}.language"), score_col: F.col(f"{found}.score")}).drop(found))
