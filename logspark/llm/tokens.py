@@ -1,6 +1,6 @@
 """Token ids of whole texts from a tokenizer file, as little-endian unsigned 32-bit bytes.
 
-A tokenizer that drops white space treats each word of a text alone. Its ids are then looked up in
+A tokenizer that drops white space and case treats each word of a text alone. Its ids are then looked up in
 a cache of words, so the cost follows the number of different words and not the length of the
 corpus. Other tokenizers get whole texts. Both ways give the ids that the tokenizers library gives.
 """
@@ -26,8 +26,9 @@ class TokenEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.vocabulary_size = self.tokenizer.get_vocab_size()
-        plain = self._ids(["of", "the", "of the", "the.", "."])
-        self.by_word = plain[2] == plain[0] + plain[1] and plain[3] == plain[1] + plain[4]
+        plain = self._ids(["of", "the", "of the", "the.", ".", "The", "É", "é"])
+        any_case = plain[5] == plain[1] and plain[6] == plain[7]
+        self.by_word = any_case and plain[2] == plain[0] + plain[1] and plain[3] == plain[1] + plain[4]
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.ends_word = np.zeros(self.vocabulary_size, bool)
         if suffix:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from logspark.llm.token_counts import STEP, PrefixCounter, count_prefix_tokens, fit_budget
+from logspark.llm.tokens import TokenEncoder
 
 PIECES = ["a", "e", "th", "ing", "'", "re", "ll", "ve", "s", " ", "  ", "\n", "\t", "\r\n", "!", "?", "--", "1", "23", "é", "漢", "😀",
           "́", "　", "\x1c", "<|endoftext|>", "<|end", "|>", "the ", "_", "=====", "नि", "."]
@@ -56,3 +57,17 @@ def test_counts_and_budgets_of_a_table(spark, tokenizer_file, count):
 def test_other_kinds_of_tokenizers_are_refused(tokenizer_file):
     with pytest.raises(ValueError, match="byte-level"):
         PrefixCounter(os.path.join(os.path.dirname(tokenizer_file), "word_bpe_49k.json"))
+
+
+def test_ids_of_a_tokenizer_that_tells_upper_from_lower_case(tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZÉé."
+    vocabulary = {token: i for i, token in enumerate([*letters, *(c + "</w>" for c in letters)])}
+    tokenizer = Tokenizer(models.BPE(vocabulary, [], end_of_word_suffix="</w>"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    path = str(tmp_path / "cased.json")
+    tokenizer.save(path)
+    texts = ["The cat of THE Cat", "the.", "É é", ""]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in TokenEncoder(path).encode(texts)]
+    assert found == [tokenizer.encode(text).ids for text in texts]
