@@ -1,13 +1,12 @@
 """Pack tokenised documents into training sequences by harmonic classes.
 
-Class k holds pieces of capacity // k tokens, and k of them fill a sequence. Documents are cut into
-the largest such pieces that fit, which takes few cuts and leaves almost no room. Every task fills
-the classes on its own. Pieces that a task has left over at its end are laid end to end.
+Class k holds documents that fit k times into a sequence but not k + 1 times, and k of them make up one. The room
+they leave goes to shorter documents that wait for others of their class, whole as long as one fits. Only then is
+one cut, so that a sequence holds one cut at most. Every task fills the classes on its own.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,6 +18,8 @@ from logspark.llm.tokens import encoder
 
 ID_BYTES = 4
 ROWS_AT_ONCE = 20_000
+#: A sequence counts as full if less than this part of it (one in so many tokens) is left.
+PADDED_SHARE = 128
 
 
 class Piece(NamedTuple):
@@ -36,42 +37,79 @@ class Piece(NamedTuple):
         return self._replace(ids=self.ids[:at]), self._replace(start=self.start + tokens, ids=self.ids[at:])
 
 
-def harmonic_cuts(tokens: int, capacity: int) -> Iterator[int]:
-    """Piece lengths that add up to ``tokens``, each the largest capacity // k that still fits."""
-    while tokens:
-        size = capacity // -(-capacity // min(tokens, capacity))
-        yield size
-        tokens -= size
-
-
-def end_to_end(pieces: list[Piece], capacity: int) -> Iterator[list[Piece]]:
-    """Full sequences from pieces in a row; the rest becomes sequences of powers of two."""
-    left = sum(p.length for p in pieces)
-    rest = iter(pieces)
-    piece = next(rest, None)
-    while left:
-        room = capacity if left >= capacity else 1 << (left.bit_length() - 1)
-        left -= room
-        sequence = []
-        while room:
-            taken, remains = piece.cut(min(room, piece.length))
-            sequence.append(taken)
-            room -= taken.length
-            piece = remains if remains.length else next(rest, None)
-        yield sequence
+class Bins:
+    """Documents that wait for others of their class, or one sequence with room that none of them can fill."""
+
+    def __init__(self, capacity: int):
+        self.capacity = capacity
+        self.waiting: dict[int, list[Piece]] = {}
+        self.open: list[Piece] = []
+        self.room = 0
+
+    def add(self, piece: Piece) -> Iterator[list[Piece]]:
+        """Sequences that are complete with ``piece``, which must fit into one."""
+        if self.open:
+            head, piece = piece.cut(min(self.room, piece.length))
+            self.open.append(head)
+            self.room -= head.length
+            if self.room <= self.capacity // PADDED_SHARE:
+                yield self.open
+                self.open = []
+            if not piece.length:
+                return
+        fitting = self.capacity // piece.length
+        self.waiting.setdefault(fitting, []).append(piece)
+        if len(self.waiting[fitting]) == fitting:
+            yield from self.fill(self.waiting.pop(fitting))
+
+    def fill(self, sequence: list[Piece]) -> Iterator[list[Piece]]:
+        """``sequence`` with waiting documents in its room, the longest first, and a part of one where none fits."""
+        room = self.capacity - sum(p.length for p in sequence)
+        for fitting in sorted(self.waiting):
+            while fitting in self.waiting and self.waiting[fitting][-1].length <= room:
+                sequence.append(self.take(fitting))
+                room -= sequence[-1].length
+        if room <= self.capacity // PADDED_SHARE:
+            yield sequence
+        elif self.waiting:
+            head, tail = self.take(min(self.waiting)).cut(room)
+            yield [*sequence, head]
+            yield from self.add(tail)
+        else:
+            self.open, self.room = sequence, room
+
+    def take(self, fitting: int) -> Piece:
+        piece = self.waiting[fitting].pop()
+        if not self.waiting[fitting]:
+            del self.waiting[fitting]
+        return piece
+
+    def finish(self) -> Iterator[list[Piece]]:
+        """What is left: full sequences, then sequences whose lengths are powers of two."""
+        while sum(p.length for held in self.waiting.values() for p in held) >= self.capacity:
+            yield from self.fill([self.take(min(self.waiting))])
+        rest = self.open + [p for fitting in sorted(self.waiting) for p in self.waiting[fitting]]
+        while rest:
+            room = 1 << (sum(p.length for p in rest).bit_length() - 1)
+            sequence = []
+            while room:
+                head, tail = rest[0].cut(min(room, rest[0].length))
+                sequence.append(head)
+                room -= head.length
+                rest[:1] = [tail] if tail.length else []
+            yield sequence
 
 
 def pack(docs: Iterator[tuple[object, bytes]], capacity: int) -> Iterator[list[Piece]]:
     """Sequences from (document, token ids). Holds less than one sequence per class in memory."""
-    open_bins: dict[int, list[Piece]] = defaultdict(list)
+    bins = Bins(capacity)
     for doc, ids in docs:
         rest = Piece(doc, 0, ids, len(ids) // ID_BYTES)
-        for size in harmonic_cuts(rest.doc_tokens, capacity):
-            piece, rest = rest.cut(size)
-            open_bins[size].append(piece)
-            if len(open_bins[size]) == capacity // size:
-                yield open_bins.pop(size)
-    yield from end_to_end([p for size in sorted(open_bins, reverse=True) for p in open_bins[size]], capacity)
+        while rest.length > capacity:
+            full, rest = rest.cut(capacity)
+            yield [full]
+        yield from bins.add(rest)
+    yield from bins.finish()
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -81,7 +119,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
 
     Each document is its token ids followed by ``end_id``; a null or empty text is that id alone.
     Every token lies in exactly one piece. Sequences hold ``capacity`` tokens at most; those that hold
-    fewer are to be padded, unless their length is a power of two. Repeated rows are packed each for
+    fewer are to be padded, unless their length is a power of two. Documents longer than ``capacity`` are cut into
+    full sequences and a rest, others only where they fill the room that whole documents leave. Repeated rows are packed each for
     itself. Sequence ids are unique but have gaps. No rows, no sequences.
     """
     id_type = docs.schema[id_col].dataType.simpleString()

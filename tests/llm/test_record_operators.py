@@ -123,6 +123,24 @@ def test_packed_pieces_make_up_every_document(spark, encode, tokenizer_file):
     assert padding < 0.02 * sum(r.length for r in rows)
 
 
+@pytest.mark.parametrize("longest", [40, 700, 4096, 9000])
+def test_packing_cuts_once_a_sequence_at_most(longest):
+    rng = random.Random(longest)
+    lengths = [1 + int(longest * rng.random() ** 3) for _ in range(1500)]
+    sequences = list(packing.pack(((n, bytes(4 * length)) for n, length in enumerate(lengths)), 4096))
+    pieces = [p for sequence in sequences for p in sequence]
+    assert sum(p.length for p in pieces) == sum(lengths) and len(pieces) - len(lengths) <= len(sequences)
+    fitting = [p for p in pieces if p.doc_tokens <= 4096]
+    assert len({p.doc for p in fitting if p.length < p.doc_tokens}) < 0.2 * len({p.doc for p in fitting})
+
+
+def test_equal_lengths_that_leave_room_are_packed_without_it():
+    sequences = list(packing.pack(((n, bytes(4 * 3000)) for n in range(41)), 4096))
+    assert sum(len(s) - 1 for s in sequences) <= 2 * len(sequences)
+    full = [s for s in sequences if sum(p.length for p in s) > 4096 - 4096 // packing.PADDED_SHARE]
+    assert len(full) == 41 * 3000 // 4096
+
+
 def test_nothing_to_pack(spark, tokenizer_file):
     assert packing.pack_documents(documents(spark, []), tokenizer_file).count() == 0
 
