@@ -1,9 +1,10 @@
 """Exact search for the highest inner products of integer vectors with MaxScore.
 
 Dimensions are the terms of a query. In a shard of vectors each dimension has a list of values and
-bounds on what it can add to a score. Terms whose bounds together cannot lift a vector into the best k
-are non-essential: the lists of the essential terms are added up for all vectors, and the other lists
-are probed only for vectors that can still get there. The best k of all shards are merged per query.
+bounds on what it can add to a score. The scores of a few vectors give a first threshold. Terms whose bounds
+together cannot lift a vector over it, if all others add their least, are non-essential: the lists of the essential
+terms are added up for all vectors, and the other lists are probed only for vectors that can still get there. The
+best k of all shards are merged per query.
 """
 
 from __future__ import annotations
@@ -15,8 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Terms added up between two looks at which vectors can still reach the best k.
+#: Lists probed between two looks at which vectors can still reach the best k.
 PROBES = 8
+#: Vectors scored in full for the first threshold, as a multiple of k.
+FIRST_SCORED = 20
+#: Score of the query's own row, below all others.
+OUT = -2**62
+
+
+def kth_best(scores: np.ndarray, k: int) -> int:
+    """The k-th highest score."""
+    return np.partition(scores, len(scores) - k)[len(scores) - k]
 
 
 class Shard:
@@ -34,24 +44,29 @@ class Shard:
         low, high = ends[0][terms], ends[1][terms]
         rest_low = np.r_[np.cumsum(low[::-1])[::-1], 0]
         rest_high = np.r_[np.cumsum(high[::-1])[::-1], 0]
-        rows = np.flatnonzero(self.ids != own_id)
-        scores = np.zeros(len(rows), np.int64)
-        for at in range(0, len(terms), PROBES):
+        others = np.flatnonzero(self.ids != own_id)
+        k = min(k, len(others))
+        if not k:
+            return others, others
+        threshold = kth_best(query @ self.lists[:, others[:FIRST_SCORED * k]], k)
+        # the least of the terms in front and the most of all others stay below the threshold
+        essential = int(np.argmax(rest_low[0] - rest_low + rest_high < threshold)) or len(terms)
+        rows, scores = slice(None), np.where(self.ids == own_id, OUT, 0)
+        for term in terms[:essential]:
+            scores += query[term] * self.lists[term]
+        for at in range(essential, len(terms) + 1, PROBES):
+            threshold = max(threshold, kth_best(scores, k) + rest_low[at])
+            able = np.flatnonzero(scores + rest_high[at] >= threshold)
+            if 4 * len(able) < len(scores) or at + PROBES > len(terms):  # else whole lists are read faster
+                rows, scores = able if isinstance(rows, slice) else rows[able], scores[able]
             for term in terms[at:at + PROBES]:
-                if query[term]:
-                    scores += query[term] * (self.lists[term] if len(rows) == len(self.ids) else self.lists[term, rows])
-            done = min(at + PROBES, len(terms))
-            if len(rows) > k:
-                threshold = np.partition(scores, len(rows) - k)[len(rows) - k] + rest_low[done]
-                able = scores + rest_high[done] >= threshold
-                if not able.all():
-                    rows, scores = rows[able], scores[able]
+                scores += query[term] * self.lists[term, rows]
         order = np.lexsort((self.ids[rows], -scores))[:k]
         return rows[order], scores[order]
 
 
 def best_inner_products(vectors: DataFrame, is_query, id_col: str = "vec_id", vector_col: str = "embedding",
-                        scale: int = 1024, k: int = 10, shard_rows: int = 16_384, block_rows: int = 1_024) -> DataFrame:
+                        scale: int = 1024, k: int = 10, shard_rows: int = 16_384, block_rows: int = 16_384) -> DataFrame:
     """(query_id, rank, id, score): the ``k`` best vectors for each row where ``is_query`` holds.
 
     Components become floor(scale * x); the score is their integer inner product. Every other row is a
@@ -60,7 +75,7 @@ def best_inner_products(vectors: DataFrame, is_query, id_col: str = "vec_id", ve
     Rows with the same id are each a candidate, and one query.
 
     Vectors are dealt to shards and queries to blocks of bounded size, and each block meets each shard
-    in a task of its own.
+    in a task of its own. Blocks are as large as shards, which keeps the copies of both few.
     """
     x = F.col(vector_col)
     sound = x.isNotNull() & F.col(id_col).isNotNull() & F.forall(
