@@ -409,6 +409,25 @@ def dataset_digest(spark: SparkSession, root: str) -> DataFrame:
     return daily.select("day", "rows", "distinct_rows", signed.cast("long").alias("digest"))
 
 
+def sample_events(events: DataFrame, per_group: int = 3) -> DataFrame:
+    """``per_group`` events of every hour and level: those whose row hashes are smallest.
+
+    The choice depends on the rows alone, so copies of a table give the same sample however they are stored, and
+    the sample of two samples is that of both tables together. Levels are compared in lower case; events without
+    time or level are groups of their own. An event that is stored twice can be chosen twice. Each task sends
+    ``per_group`` rows of a group at most.
+    """
+    group = [hour(), level_norm()]
+    by_hash = Window.partitionBy(*group).orderBy(row_hash(events), row_hash(events, 1))
+    place = "_place"
+    return events.withColumn(place, F.row_number().over(by_hash)).filter(F.col(place) <= per_group).drop(place)
+
+
+def event_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Three example events of every hour and level, to look at beside the tallies of the event table."""
+    return sample_events(log_events(spark, root))
+
+
 # DuckDB statements stating the same answers over the stored tables.
 ERRORS_PER_MINUTE_BY_APP_SQL = """
 select date_trunc('minute', timestamp) as minute, app, count(*) as errors
