@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from .. import storage
+from ..functions.rows import row_hash
 from ..sources.events import is_error, is_rejected, level_norm
 from .common import (DEFAULT_DELAY, RunReport, after_watermark, await_run, counted, file_stream,
                      is_heartbeat, read_batches, start_available_now, write_batch)
@@ -100,18 +101,15 @@ DEDUP_COLUMNS = ["timestamp", "cluster", "namespace", "app", "pod", "container",
 
 
 def dedup_events(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Keep the first of every exact repeat; state per row key lives until the watermark passes it.
-
-    Maps cannot be state keys, so the attribute map is keyed by its sorted entries.
-    """
+    """Keep the first of every exact repeat. The state holds two 64-bit hashes of each row, whatever its length, until
+    the watermark passes it."""
     w = events.withWatermark("timestamp", delay).filter(counted())
     flat = w.select("timestamp", "cluster", "namespace", "app", "pod", "container",
                     F.col("host.name").alias("host_name"), "level", "trace_id", "span_id",
                     F.col("http.method").alias("http_method"), F.col("http.path").alias("http_path"),
-                    F.col("http.status").alias("http_status"), "duration_ms", "status", "body", "attributes",
-                    F.array_sort(F.map_entries("attributes")).alias("_attr_key"))
-    key = [c for c in DEDUP_COLUMNS if c != "attributes"] + ["_attr_key"]
-    return flat.dropDuplicatesWithinWatermark(key).select(*DEDUP_COLUMNS)
+                    F.col("http.status").alias("http_status"), "duration_ms", "status", "body", "attributes")
+    hashed = flat.select("*", row_hash(flat).alias("row_hash"), row_hash(flat, 1).alias("second_hash"))
+    return hashed.dropDuplicatesWithinWatermark(["row_hash", "second_hash"]).select(*DEDUP_COLUMNS)
 
 
 def run_late_rows(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
