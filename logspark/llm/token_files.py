@@ -210,3 +210,25 @@ def read_token_files(spark: SparkSession, shards: DataFrame, id_type: str = "big
 
     return one_task_per_row(shards, "shard").select("path", "start").mapInArrow(
         run, f"key {id_type}, start bigint, n_tokens bigint, ids binary")
+
+
+def find_documents(shards: DataFrame, keys: list, id_type: str = "bigint") -> DataFrame:
+    """(key, n_tokens, ids) of the documents with one of ``keys``, which are sent to every shard.
+
+    ``shards`` is the list that ``write_token_files`` returns; written as a table, it serves later sessions too. A
+    key that no shard holds gives no row, nor does null, and one that several documents share gives a row for each.
+    """
+    wanted = list({k for k in keys if k is not None})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for b in batches for path in b.column(0).to_pylist()):
+            shard = Shard(path)
+            first, count = shard.rows_of(wanted)
+            for key, start, rows in zip(wanted, first.tolist(), count.tolist()):
+                if rows and shard.keys[start].as_py() == key:  # other keys can have the same fingerprint
+                    ids = [shard.ids(row).astype("<u4") for row in range(start, start + rows)]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([key] * rows, shard.keys.type), pa.array([len(i) for i in ids], pa.int64()),
+                        pa.array([i.tobytes() for i in ids], pa.binary())], ["key", "n_tokens", "ids"])
+
+    return one_task_per_row(shards, "shard").select("path").mapInArrow(run, f"key {id_type}, n_tokens bigint, ids binary")

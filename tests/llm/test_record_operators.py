@@ -165,6 +165,17 @@ def test_token_files_give_back_every_document(spark, encode, tokenizer_file):
     assert shard.ids(int(first[1] + count[1] - 1)).tolist() == np.frombuffer(last.ids, "<u4").tolist()
 
 
+def test_documents_are_found_by_key_from_a_stored_list_of_shards(spark, encode, tokenizer_file):
+    texts = {n: f"text number {n}" for n in range(60)}
+    docs = documents(spark, [*texts.items(), (7, "again"), (None, "no key")]).repartition(4)
+    stored = run_path(spark, "shard_list")
+    token_files.write_token_files(docs, run_path(spark, "tokens"), tokenizer_file).write.parquet(stored)
+    found = token_files.find_documents(spark.read.parquet(stored), [0, 7, 31, 59, 59, 1000, None]).collect()
+    want = [(n, encode(texts[n])) for n in (0, 7, 31, 59)] + [(7, encode("again"))]
+    assert sorted((r.key, np.frombuffer(r.ids, "<u4").tolist()) for r in found) == sorted(want)
+    assert all(r.n_tokens == len(r.ids) // 4 for r in found)
+
+
 def test_perfect_hash_gives_each_key_a_slot_of_its_own():
     keys = token_files.key_hashes(list(range(5000)), 0)
     assert sorted(token_files.PerfectHash.build(keys).slots(keys)) == list(range(5000))
