@@ -1,8 +1,10 @@
 """Posting tables and searches answered through them.
 
-Token posting table: one row per distinct (token, span_id, day, file); trigram posting table: the same per
-(gram, span_id, day, file), where ``file`` is the event file that holds the row. Both are written one folder
-per day, so a time window prunes whole folders, and sorted by key, so Parquet statistics prune row groups.
+A posting table says which events hold a token, or a trigram, in their bodies. An event is a span_id and a day; the
+events of a day are numbered in blocks. Per block there is one row for each key, with the numbers of the events that hold
+it, and one row without a key, with the events themselves: the span_id and the files that hold it. Numbers take one or two
+bytes, so the table stays about as large as its events. It is written one folder per day, so a time window prunes
+whole folders, and sorted by key, so Parquet statistics prune row groups and pages.
 
 An index grows with its table: before each search, event files that it doesn't cover yet are indexed and
 their postings are added. Searches read the candidates' postings, open only the event files that hold a
@@ -13,7 +15,12 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,37 +40,112 @@ def token_postings(events: DataFrame, *extra: str) -> DataFrame:
             .filter(F.col("token") != ""))
 
 
-def char_grams(text: Column, n: int = GRAM) -> Column:
-    """Every overlapping slice of ``n`` code points; texts shorter than ``n`` give an empty array."""
-    chars = F.split(text, "")
-    grams = chars
-    for k in range(2, n + 1):  # whole arrays side by side: cutting slices out of a long text one by one takes squared time
-        grams = F.zip_with(grams, F.slice(chars, k, F.char_length(text)), lambda gram, char: F.concat(gram, char))
-    return F.when(F.char_length(text) >= n, F.array_distinct(F.array_compact(grams))).otherwise(F.array().cast("array<string>"))
+def _token_keys(bodies: pa.StringArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The ASCII tokens of all bodies, and the position of the body that each comes from."""
+    lists = pc.split_pattern_regex(bodies, f"{T.NOT_TOKEN_CHAR}+")
+    tokens, rows = lists.flatten(), np.repeat(np.arange(len(bodies)), lists.value_lengths().fill_null(0))
+    whole = pc.not_equal(tokens, "")  # a separator at either end leaves an empty text
+    return tokens.filter(whole).dictionary_encode(), rows[whole.to_numpy(zero_copy_only=False)]
 
 
-def gram_postings(events: DataFrame, *extra: str) -> DataFrame:
-    return events.select(F.explode(char_grams(F.col("body"))).alias("gram"), "span_id",
-                         F.to_date("timestamp").alias("day"), *extra)
+def _gram_keys(bodies: pa.StringArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Every slice of three code points of all bodies, and the position of the body that each comes from."""
+    chars = np.frombuffer("".join(bodies.fill_null("").to_pylist()).encode("utf-32-le"), np.uint32).astype(np.int64)
+    rows = np.repeat(np.arange(len(bodies)), pc.utf8_length(bodies).fill_null(0))
+    inside = rows[:-2] == rows[2:]
+    slices = pa.array((chars[:-2] << 42 | chars[1:-1] << 21 | chars[2:])[inside]).dictionary_encode()
+    known = slices.dictionary.to_numpy()
+    text = np.stack([known >> 42, known >> 21 & 0x1FFFFF, known & 0x1FFFFF], 1).astype(np.uint32).tobytes().decode("utf-32-le")
+    grams = pa.array([text[k:k + GRAM] for k in range(0, len(text), GRAM)], pa.string())
+    return pa.DictionaryArray.from_arrays(slices.indices, grams), rows[:-2][inside]
 
 
-POSTINGS = {"token": token_postings, "gram": gram_postings}
-# Postings are several times larger than the bodies they come from: event bytes per writing task, and the
-# number of tasks over which one very common key is spread.
+KEYS = {"token": _token_keys, "gram": _gram_keys}
+# Event bytes per writing task, and what a block holds at most, unless a single event has more: events, whose numbers fit
+# 16 bits, and characters. Keys are cut out of a part of the characters at a time.
 EVENT_BYTES_PER_TASK = 32 * 2 ** 20
-TASKS_PER_KEY = 16
+EVENTS_PER_BLOCK = 2 ** 15
+CHARS_PER_BLOCK = 2 ** 24
+CHARS_PER_PART = 2 ** 21
+PARTS_AT_ONCE = 64
+
+
+def _distinct_postings(parts: list[tuple[pa.DictionaryArray, np.ndarray]]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Keys and event numbers of all parts, each pair once, those of a key together and by number."""
+    keys = pa.chunked_array([keys for keys, _ in parts], pa.dictionary(pa.int32(), pa.string())).unify_dictionaries().combine_chunks()
+    keys = keys.combine_chunks() if isinstance(keys, pa.ChunkedArray) else keys
+    pairs = np.sort(keys.indices.to_numpy().astype(np.int64) << 16 | np.concatenate([numbers for _, numbers in parts]))
+    pairs = pairs[np.flatnonzero(np.diff(pairs, prepend=-1))]
+    return pa.DictionaryArray.from_arrays(pa.array((pairs >> 16).astype(np.int32)), keys.dictionary), pairs & 0xFFFF
+
+
+def _posting_blocks(key: str, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows (day, span_id, file, body), sorted by day and span_id, to the rows of their blocks."""
+    def block_rows(day, block: int, events: list[tuple], parts: list) -> pa.RecordBatch:
+        keys, numbers = _distinct_postings(parts)
+        codes = keys.indices.to_numpy()
+        starts = np.flatnonzero(np.diff(codes, prepend=-1))
+        lists = pa.ListArray.from_arrays(pa.array([*starts, len(codes)], pa.int32()), pa.array(numbers.astype(np.int16)))
+        held = [{"span_id": span_id, "files": sorted(files)} for span_id, files in events]
+        n = len(starts)
+        columns = [pa.array([day] * (n + 1), pa.date32()), pa.array([block] * (n + 1), pa.int64()),
+                   pa.concat_arrays([keys.take(pa.array(starts)).dictionary_decode(), pa.nulls(1, pa.string())]),
+                   pa.concat_arrays([lists, pa.nulls(1, lists.type)]),
+                   pa.concat_arrays([pa.nulls(n, schema.field("events").type), pa.array([held], schema.field("events").type)])]
+        return pa.RecordBatch.from_arrays(columns, schema=schema)
+
+    def cut(parts: list, bodies: pa.StringArray, numbers: list[int]) -> list:
+        keys, rows = KEYS[key](bodies)
+        parts = [*parts, _distinct_postings([(keys, np.array(numbers, np.int64)[rows])])]
+        return parts if len(parts) < PARTS_AT_ONCE else [_distinct_postings(parts)]  # an event with very many rows
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, last, events, parts, chars = TaskContext.get().partitionId() << 32, None, [], [], 0
+        for batch in batches:
+            days, spans, files = (batch.column(name).to_pylist() for name in ("day", "span_id", "file"))
+            bodies = batch.column("body")
+            sizes = pc.utf8_length(bodies).fill_null(0).to_pylist()
+            start, waiting, numbers = 0, 0, []
+            for row, event in enumerate(zip(days, spans)):
+                full = events and event != last and (
+                    event[0] != last[0] or len(events) == EVENTS_PER_BLOCK or chars >= CHARS_PER_BLOCK)
+                if numbers and (full or waiting >= CHARS_PER_PART):
+                    parts = cut(parts, bodies.slice(start, row - start), numbers)
+                    start, waiting, numbers = row, 0, []
+                if full:
+                    yield block_rows(last[0], block, events, parts)
+                    block, events, parts, chars = block + 1, [], [], 0
+                if not events or event != last:
+                    events.append((event[1], set()))
+                    last = event
+                events[-1][1].add(files[row])
+                numbers.append(len(events) - 1)
+                waiting, chars = waiting + sizes[row], chars + sizes[row]
+            if numbers:
+                parts = cut(parts, bodies.slice(start), numbers)
+        if events:
+            yield block_rows(last[0], block, events, parts)
+    return build
 
 
 def _write_postings(spark: SparkSession, key: str, files: list[storage.TableFile], path: str) -> None:
+    """Only the events are shuffled, so that the rows of one event meet in one task; their postings never are."""
     events = spark.read.parquet(*[file.path for file in files]).select(
-        "timestamp", "span_id", "body", storage.file_name_column().alias("file"))
+        F.to_date("timestamp").alias("day"), "span_id", storage.file_name_column().alias("file"), "body")
     tasks = max(spark.sparkContext.defaultParallelism, sum(file.size for file in files) // EVENT_BYTES_PER_TASK)
-    part = F.pmod(F.xxhash64("span_id"), F.lit(TASKS_PER_KEY))
-    postings = POSTINGS[key](events, "file").withColumn("part", part).repartition(tasks, "day", key, "part")
-    # equal rows are in one task already, so the distinct adds no second shuffle
-    distinct = postings.dropDuplicates(["day", key, "part", "span_id", "file"]).drop("part").sortWithinPartitions("day", key, "span_id")
-    (distinct.write.option("maxRecordsPerFile", 20_000_000).option(f"parquet.bloom.filter.enabled#{key}", "true")
-     .partitionBy("day").parquet(path))
+    rows = events.repartition(tasks, "day", "span_id").sortWithinPartitions("day", "span_id")
+    fields = [("day", pa.date32()), ("block", pa.int64()), (key, pa.string()), ("numbers", pa.list_(pa.int16())),
+              ("events", pa.list_(pa.struct([("span_id", pa.string()), ("files", pa.list_(pa.string()))])))]
+    blocks = rows.mapInArrow(_posting_blocks(key, pa.schema(fields)), f"day date, {_posting_columns(key)}")
+    # version 2 files store rising numbers by their differences, unless a dictionary takes them first
+    writer = (blocks.sortWithinPartitions("day", key, "block").write.option("parquet.writer.version", "PARQUET_2_0")
+              .option("parquet.enable.dictionary#numbers.list.element", "false").option("compression", "zstd"))
+    with storage.shuffles_dropped(spark):
+        writer.partitionBy("day").parquet(path)
+
+
+def _posting_columns(key: str) -> str:
+    return f"block long, {key} string, numbers array<smallint>, events array<struct<span_id: string, files: array<string>>>"
 
 
 def _event_files(spark: SparkSession, root: str) -> list[storage.TableFile]:
@@ -86,18 +168,29 @@ def postings(spark: SparkSession, root: str, key: str, path: str | None = None)
         spark.createDataFrame([(*file, folder) for file in new], "name string, path string, size long, changed long, folder string") \
             .coalesce(1).write.mode("append").parquet(f"{path}/covered")
         folders.add(folder)
-    reader = spark.read.schema(f"{key} string, span_id string, file string, day date").option("basePath", f"{path}/postings")
+    reader = spark.read.schema(f"{_posting_columns(key)}, day date, build string").option("basePath", f"{path}/postings")
     return reader.parquet(*sorted(folders))
 
 
+def posted_events(spark: SparkSession, root: str, key: str, path: str) -> DataFrame:
+    """The posting table at ``path``, brought up to date, as one row per distinct (key, span_id, day)."""
+    table = postings(spark, root, key, path)
+    events = table.filter(F.col(key).isNull()).select("build", "block", F.col("events.span_id").alias("span_ids"))
+    lists = table.filter(F.col(key).isNotNull()).select("build", "block", "day", key, "numbers")
+    each = lists.join(events, ["build", "block"]).select(key, "day", "span_ids", F.explode("numbers").alias("number"))
+    rows = each.select(key, F.get("span_ids", F.col("number")).alias("span_id"), "day")
+    # a build holds each event in one block; only later builds can name it again
+    return rows.distinct() if len(storage.list_dirs(spark, f"{path}/postings")) > 1 else rows
+
+
 def token_index_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build the token posting table of all events anew, by default in a folder of its own."""
-    return postings(spark, root, "token", out or run_path(spark, "token_index")).select("token", "span_id", "day").distinct()
+    return posted_events(spark, root, "token", out or run_path(spark, "token_index"))
 
 
 def ngram_index_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build the trigram posting table of all events anew, by default in a folder of its own."""
-    return postings(spark, root, "gram", out or run_path(spark, "ngram_index")).select("gram", "span_id", "day").distinct()
+    return posted_events(spark, root, "gram", out or run_path(spark, "ngram_index"))
 
 
 def _day_window(day: Column, t0, t1) -> Column:
@@ -118,9 +211,13 @@ def candidates(spark: SparkSession, root: str, kind: str, query: str, t0=None, t
         key, wanted = "gram", {query[i:i + GRAM] for i in range(len(query) - GRAM + 1)}
     if not wanted:
         raise ValueError(f"nothing to look up for {query!r}")
-    hits = postings(spark, root, key, index_path).filter(F.col(key).isin(sorted(wanted)) & _day_window(F.col("day"), t0, t1))
-    return (hits.groupBy("span_id", "day", "file").agg(F.countDistinct(key).alias("_k"))
-            .filter(F.col("_k") == len(wanted)).drop("_k"))
+    table = postings(spark, root, key, index_path).filter(_day_window(F.col("day"), t0, t1))
+    lists = table.filter(F.col(key).isin(sorted(wanted))).groupBy("build", "block").agg(F.collect_list("numbers").alias("lists"))
+    common = F.reduce("lists", F.get("lists", F.lit(0)), F.array_intersect)
+    hits = lists.filter(F.size("lists") == len(wanted)).select("build", "block", F.explode(common).alias("number"))
+    events = table.filter(F.col(key).isNull()).select("build", "block", "day", "events")
+    found = hits.join(events, ["build", "block"]).select("day", F.get("events", F.col("number")).alias("event"))
+    return found.select("event.span_id", "day", F.explode("event.files").alias("file"))
 
 
 def matches(kind: str, query: str) -> Column:
