@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from .. import storage
 from ..functions import jsonx as J
+from ..functions.once import with_computed
 from ..session import run_path
 from ..sources.contract import CONTRACT_KEYS, INT_KEYS, col_name, contract_stream, parse_time, with_checks
 from ..sources.events import FLAT_COLUMNS, log_events
@@ -30,14 +31,20 @@ def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
     one JSON object whose fields have the types of ``EVENT_JSON``."""
     lines = spark.read.option("lineSep", "\n").text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
     parsed = F.from_json("line", f"{EVENT_JSON}, unparsed string", {"columnNameOfCorruptRecord": "unparsed"})
-    whole = J.is_strict_object(F.col("line")) & F.col("parsed.unparsed").isNull()
-    return lines.withColumn("parsed", parsed).select("file", "line", F.when(whole, F.col("parsed").dropFields("unparsed")).alias("event"))
+    whole = F.col("strict") & F.col("parsed.unparsed").isNull()
+    return with_computed(lines, parsed=parsed, strict=J.is_strict_object(F.col("line"))).select(
+        "file", "line", F.when(whole, F.col("parsed").dropFields("unparsed")).alias("event"))
 
 
 def load_event_files(spark: SparkSession, source: str, table: str, kept: str) -> DataFrame:
     """Load event files into the flat event table at ``table``; lines that hold no event go unchanged, with
-    the name of their file, to ``kept``. Rows of both together are the lines read."""
-    lines = read_event_lines(spark, source)
+    the name of their file, to ``kept``. Rows of both together are the lines read.
+
+    Parsed lines are stored first, as writing in order reads its input twice."""
+    work = run_path(spark, "event_lines")
+    whole = F.col("event").isNotNull()
+    read_event_lines(spark, source).select("event", *[F.when(~whole, F.col(c)).alias(c) for c in ("file", "line")]).write.parquet(work)
+    lines = spark.read.parquet(work)
     lines.filter(F.col("event").isNull()).select("file", "line").write.parquet(kept)
     write_event_table(lines.filter(F.col("event").isNotNull()).select("event.*"), table)
     return spark.read.parquet(table).select(*[c for c in FLAT_COLUMNS if c != "day"])

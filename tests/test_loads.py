@@ -28,6 +28,12 @@ def test_event_files_keep_lines_that_hold_no_event(spark, tmp_path):
     assert all(r.file.endswith("events.json") for r in left)
 
 
+def test_event_lines_are_parsed_once(spark, tmp_path):
+    (tmp_path / "events.json").write_text('{"app":"a"}\n')
+    events = loads.read_event_lines(spark, str(tmp_path)).filter("event IS NOT NULL").select("event.*")
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
 def topic(spark, payloads):
     rows = [(0, n, f"2026-09-01 00:00:{at:02d}", p) for n, (at, p) in enumerate(payloads)]
     return spark.createDataFrame(rows, "topic_partition int, record_offset long, at string, payload string") \
